@@ -1,0 +1,43 @@
+"""Approximate heavy hitters per sliding window.
+
+Exact sliding top-n fans every (pane, key) count out to ``size / slide``
+windows, so its cost grows with the number of distinct keys per pane.  The
+approximation keeps only the ``capacity`` largest keys of each pane (a
+bounded summary, as in the Misra-Gries and Space-Saving sketches) and fans
+out just those.  Each estimate is a lower bound of the exact count; it is
+short by at most the sum, over the window's panes, of the count of the
+first key a pane dropped, which is zero whenever a pane has at most
+``capacity`` distinct keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+from eventlens.functions.durations import duration_us
+from eventlens.operators.traffic import top_n_per_window
+
+
+def approx_top_n_per_window(rows: DataFrame, key: str, n: int, size: str, slide: str,
+                            ts: str = "ts", capacity: int = 64) -> DataFrame:
+    """Top ``n`` keys per sliding window by estimated count.
+
+    Returns (window_end, rank, key, views_estimate); keys are distinct within
+    a window and ties go to the smaller key.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a whole number of slides")
+    us = F.unix_micros(F.col(ts))
+    pane_counts = (rows.groupBy((us - F.pmod(us, F.lit(slide_us))).alias("_pane"), F.col(key))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    keep = Window.partitionBy("_pane").orderBy(F.col("_n").desc(), F.col(key).asc())
+    summary = (pane_counts.withColumn("_r", F.row_number().over(keep))
+               .where(F.col("_r") <= capacity))
+    fanned = summary.select(
+        F.col(key), "_n", "_pane",
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size_us // slide_us).cast("bigint"))).alias("_k"))
+    estimates = (fanned.groupBy(F.timestamp_micros(F.col("_pane") + F.col("_k") * slide_us)
+                                .alias("window_end"), F.col(key))
+                 .agg(F.sum("_n").cast("double").alias("views_estimate")))
+    return top_n_per_window(estimates, key, n, count_name="views_estimate")
