@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The size is measured with a bounded count (it stops reading after
+    ``max_rows + 1`` rows).  A larger dimension is returned unmarked and
+    joins by shuffle, where adaptive execution splits skewed keys.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
