@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlens.functions.durations import duration_us
+from eventlens.operators.scan import next_in_order, running_reset_counts
+
+# Fan-out (windows per pane) above which counts are swept rather than
+# expanded; also the block width of the sweep's ordered scans.
+SWEEP_FANOUT = 24
+SWEEP_BLOCK_US = 86_400_000_000
 
 
 def filter_behavior(events: DataFrame, kind: str = "PV") -> DataFrame:
@@ -28,10 +34,15 @@ def _floor_to(us: Column, step_us: int) -> Column:
 
 
 def sliding_counts(rows: DataFrame, key: str, size: str, slide: str,
-                   ts: str = "ts", count_name: str = "views") -> DataFrame:
+                   ts: str = "ts", count_name: str = "views", method: str = "auto") -> DataFrame:
     """Rows per (window_end, key) over sliding windows; no zero counts.
 
     A row at ``t`` counts in every window with ``end - size <= t < end``.
+    ``method='expand'`` copies each pane count into its ``size / slide``
+    windows and sums them; ``'sweep'`` walks each key's change points
+    instead (see :func:`_swept_counts`), which costs the number of panes
+    plus the number of output rows rather than the fan-out times the panes.
+    ``'auto'`` sweeps when a pane falls in more than ``SWEEP_FANOUT`` windows.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
@@ -40,9 +51,14 @@ def sliding_counts(rows: DataFrame, key: str, size: str, slide: str,
                 .agg(F.count(F.lit(1)).alias(count_name)))
     panes = (rows.groupBy(_floor_to(_micros(ts), slide_us).alias("_pane"), F.col(key))
              .agg(F.count(F.lit(1)).alias("_n")))
+    fanout = size_us // slide_us
+    if method == "sweep" or (method == "auto" and fanout > SWEEP_FANOUT):
+        return _swept_counts(panes, key, size_us, slide_us, count_name)
+    if method not in ("auto", "expand"):
+        raise ValueError(f"method must be 'auto', 'expand' or 'sweep', not {method!r}")
     per_window = panes.select(
         F.col(key), "_n",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size_us // slide_us).cast("bigint"))).alias("_k"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(fanout).cast("bigint"))).alias("_k"),
         "_pane")
     return (per_window
             .groupBy(F.timestamp_micros(F.col("_pane") + F.col("_k") * slide_us).alias("window_end"),
@@ -50,6 +66,34 @@ def sliding_counts(rows: DataFrame, key: str, size: str, slide: str,
             .agg(F.sum("_n").cast("bigint").alias(count_name)))
 
 
+def _swept_counts(panes: DataFrame, key: str, size_us: int, slide_us: int,
+                  count_name: str) -> DataFrame:
+    """Sliding counts from pane counts by a sweep over each key's change points.
+
+    A pane starting at ``p`` enters the window ending at ``p + slide`` and
+    leaves after the one ending at ``p + size``.  Summing +n and -n change
+    points per key in window-end order gives each key's count, which stays
+    constant until the key's next change point; every such run with a
+    positive count expands into its window ends.  Both ordered scans are
+    blocked by time, so a hot key is spread over many tasks.
+    """
+    enter = panes.select(F.col(key), (F.col("_pane") + slide_us).alias("_e"), F.col("_n").alias("_d"))
+    leave = panes.select(F.col(key), (F.col("_pane") + size_us + slide_us).alias("_e"),
+                         (-F.col("_n")).alias("_d"))
+    points = (enter.unionByName(leave).groupBy(F.col(key), "_e")
+              .agg(F.sum("_d").alias("_delta"))
+              .withColumn("_reset", F.lit(False)))
+    counted = running_reset_counts(points, [key], order="_e", delta="_delta", reset="_reset",
+                                   out="_w", block=SWEEP_BLOCK_US)
+    timed = counted.withColumn("_e_ts", F.timestamp_micros(F.col("_e")))
+    runs = next_in_order(timed, key, ["_e"], "_e_ts", ["_e"], SWEEP_BLOCK_US, prefix="_next")
+    ends = F.sequence(F.col("_e"), F.col("_next_e") - slide_us, F.lit(slide_us).cast("bigint"))
+    return (runs.where(F.col("_w") > 0)
+            .select(F.col(key), F.explode(ends).alias("_we"), F.col("_w"))
+            .select(F.timestamp_micros(F.col("_we")).alias("window_end"), F.col(key),
+                    F.col("_w").cast("bigint").alias(count_name)))
+
+
 def top_n_per_window(counts: DataFrame, key: str, n: int, count_name: str = "views",
                      key_descending: bool = False, window_col: str = "window_end") -> DataFrame:
     """The ``n`` largest counts per window with unshared ranks 1..n.

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import changes as ops
-from eventlens.sources import decode_change_feed as decode, read_change_feed as read_feed, read_table
+from eventlens.sources import decode_change_feed as decode, read_change_feed as read_feed, read_raw_table
 
 FEED_TABLES = ("order_changes", "product_changes")
 
 
 def feeds(spark: SparkSession, tables_dir: str, names=FEED_TABLES) -> list[DataFrame]:
     """The landed change-feed tables."""
-    return [read_table(spark, tables_dir, n) for n in names]
+    return [read_raw_table(spark, tables_dir, n) for n in names]
 
 
 def read_change_feed(spark: SparkSession, tables_dir: str, startup: str = "initial",

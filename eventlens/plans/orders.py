@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventlens.operators import counters, enrich
 from eventlens.operators import changes as ops
 from eventlens.plans.changes import decoded_changes, order_item_changes
-from eventlens.sources import read_table
+from eventlens.sources import read_raw_table, read_table
 
 FACT_COLUMNS = ["seq", "op", "ts_ms", "product_id", "product_name"]
 

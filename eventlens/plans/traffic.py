@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import reports, traffic
 from eventlens.operators.approx import approx_top_n_per_window
-from eventlens.sources import ingest_access_log, ingest_behavior_log, read_table
+from eventlens.sources import ingest_access_log, ingest_behavior_log, read_raw_table
 
 
 def behavior_events(spark: SparkSession, tables_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Typed rows of the behaviour log table."""
-    return ingest_behavior_log(read_table(spark, tables_dir, "behavior_log"), on_error)
+    return ingest_behavior_log(read_raw_table(spark, tables_dir, "behavior_log"), on_error)
 
 
 def url_hits(spark: SparkSession, tables_dir: str, on_error: str = "quarantine") -> DataFrame:
     """URL hits of the access log table."""
-    return ingest_access_log(read_table(spark, tables_dir, "access_log"), on_error)
+    return ingest_access_log(read_raw_table(spark, tables_dir, "access_log"), on_error)
 
 
 def page_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:

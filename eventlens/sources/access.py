@@ -20,8 +20,10 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     is the clock, read as UTC whatever zone field 4 names; a day past the
     month's end is moved back to the month's last day.
     """
-    fields = F.split(F.rtrim(F.col("line")), " ")
-    n_fields = F.when(F.length(F.rtrim(F.col("line"))) == 0, F.lit(0)).otherwise(F.size(fields))
+    split = lines.select("log_offset", "line", F.rtrim(F.col("line")).alias("_trimmed")).select(
+        "log_offset", "line", "_trimmed", F.split(F.col("_trimmed"), " ").alias("_fields"))
+    fields = F.col("_fields")
+    n_fields = F.when(F.length(F.col("_trimmed")) == 0, F.lit(0)).otherwise(F.size(fields))
     clock = F.get(fields, 3)
     part = [F.regexp_extract(clock, CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
@@ -35,7 +37,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
                               second.cast("decimal(16,6)"), F.lit("UTC"))
     error = (F.when(n_fields < 7, F.lit("fewer than seven fields"))
              .when(~in_range, F.lit("bad time")))
-    return lines.select(
+    return split.select(
         "log_offset", "line",
         F.when(error.isNull(), F.get(fields, 6)).alias("url"),
         F.when(error.isNull() & in_range, ts).alias("ts"),

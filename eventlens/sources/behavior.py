@@ -25,7 +25,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     lower-casing, without trimming; unknown kinds become null, which is not
     an error.
     """
-    fields = F.split(F.col("line"), ",")
+    split = lines.select("log_offset", "line", F.split(F.col("line"), ",").alias("_fields"))
+    fields = F.col("_fields")
     f = [F.get(fields, i) for i in range(5)]
     user_id, item_id, category_id = strict_long(f[0]), strict_long(f[1]), strict_int(f[2])
     seconds = strict_long(f[4])
@@ -39,7 +40,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
              .when(category_id.isNull(), F.lit("bad category_id"))
              .when(seconds.isNull(), F.lit("bad time"))
              .when((seconds < 0) | (seconds > MAX_EPOCH_SECONDS), F.lit("time out of range")))
-    return lines.select(
+    return split.select(
         "log_offset", "line",
         user_id.alias("user_id"), item_id.alias("item_id"),
         category_id.alias("category_id"), behavior.alias("behavior"),

@@ -10,6 +10,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks before CPU-heavy parsing.
+
+    A small input stored as one or two row groups would otherwise be parsed
+    by one or two tasks.  A large input already scans as many splits and is
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw log table, spread for parsing (see :func:`spread`)."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per line of the text files at ``path`` (column ``line``)."""
     reader = spark.readStream if stream else spark.read
@@ -22,15 +40,20 @@ def accepted(parsed: DataFrame, columns: list[str], on_error: str = "quarantine"
     ``on_error='fail'`` makes the job fail on the first malformed row instead
     of leaving it out; ``'quarantine'`` and ``'drop'`` leave it out (the
     quarantine rows come from :func:`rejected`).
+
+    The rows are kept by exploding a zero-or-one element array rather than
+    by a filter: a filter on ``error`` would be pushed below the parsing
+    projection with the whole validation expression inlined, re-evaluating
+    it per reference, while the generator reads the computed columns.
     """
-    if on_error == "fail":
-        checked = parsed.withColumn(
-            "error", F.when(F.col("error").isNotNull(),
-                            F.raise_error(F.concat(F.lit("malformed input: "), F.col("error")))))
-        return checked.where(F.col("error").isNull()).select(*columns)
-    if on_error not in ("quarantine", "drop"):
+    if on_error not in ("quarantine", "drop", "fail"):
         raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', not {on_error!r}")
-    return parsed.where(F.col("error").isNull()).select(*columns)
+    error = F.col("error")
+    if on_error == "fail":
+        error = F.when(error.isNotNull(),
+                       F.raise_error(F.concat(F.lit("malformed input: "), error)))
+    keep = F.when(error.isNull(), F.array(F.struct(*columns)))
+    return parsed.select(F.explode(keep).alias("_row")).select("_row.*")
 
 
 def rejected(parsed: DataFrame, raw_columns: list[str]) -> DataFrame:

@@ -104,3 +104,13 @@ def test_sliding_counts_window_edges(spark):
     second = [(r["rank"], r["item_id"]) for r in
               top.where(F.unix_seconds("window_end") == t0 + 600).orderBy("rank").collect()]
     assert second == [(1, 10), (2, 40), (3, 30)]
+
+
+@pytest.mark.parametrize("size,slide", [("1 hour", "5 minutes"), ("10 minutes", "5 seconds"),
+                                        ("30 minutes", "10 minutes")])
+def test_sweep_equals_expand(spark, tables, size, slide):
+    from eventlens.operators.traffic import sliding_counts
+    views = traffic.page_view_events(spark, tables)
+    swept = sliding_counts(views, "item_id", size, slide, method="sweep")
+    expanded = sliding_counts(views, "item_id", size, slide, method="expand")
+    same_rows(plain(swept), plain(expanded))
