@@ -449,3 +449,36 @@ def relabel(tables_dir):
         labelled.append({**f, "product_name": label})
     counts, _ = running(labelled, lambda f: (f["day"], f["product_name"]))
     return [(d, n, c) for (d, n), c in counts.items()]
+
+
+# ---------------------------------------------------------------- streams with a disorder bound
+
+def watermarked(items, size_us, slide_us, delay_us, counted, key, distinct=None):
+    """Window aggregates where a row is dropped from windows ending at or before M - delay.
+
+    items: parsed rows in arrival order; M is the largest ts of earlier rows.
+    """
+    counts, users, m = Counter(), defaultdict(set), None
+    for it in items:
+        ts = it["ts"]
+        if counted(it):
+            first = ts - ts % slide_us + slide_us
+            for end in range(first, ts - ts % slide_us + size_us + 1, slide_us):
+                if m is not None and end <= m - delay_us:
+                    continue
+                if distinct:
+                    users[end].add(it[distinct])
+                else:
+                    counts[(end, it[key])] += 1
+        m = ts if m is None else max(m, ts)
+    if distinct:
+        return [(e, len(u)) for e, u in users.items()]
+    return [(e, k, n) for (e, k), n in counts.items()]
+
+
+def behavior_items(tables_dir):
+    return [dict(offset=r[0], user=r[1], item=r[2], kind=r[4], ts=r[5]) for r in sorted(behavior(tables_dir))]
+
+
+def access_items(tables_dir):
+    return [dict(offset=r[0], url=r[1], ts=r[2]) for r in sorted(access(tables_dir))]
