@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.session import checkpoint_root
 
@@ -88,7 +88,8 @@ def latest_state(spark: SparkSession, base: str, schema: StructType) -> DataFram
     """The most recent state written under ``base`` (empty if none)."""
     if not _fs_exists(spark, base):
         return spark.createDataFrame([], schema)
-    batches = spark.read.schema(schema.add("batch", "long")).parquet(base)
+    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
+    batches = spark.read.schema(with_batch).parquet(base)
     last = batches.agg(F.max("batch")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)

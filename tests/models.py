@@ -482,3 +482,13 @@ def behavior_items(tables_dir):
 
 def access_items(tables_dir):
     return [dict(offset=r[0], url=r[1], ts=r[2]) for r in sorted(access(tables_dir))]
+
+
+def kept_logins(tables_dir):
+    """Deduplicated attempts not behind the largest earlier time, in log_offset order."""
+    firsts = sorted(logins(tables_dir).values(), key=lambda r: r[4])
+    return prior_max_kept(firsts, lambda r: r[4], lambda r: r[3])
+
+
+def kept_pages(tables_dir):
+    return prior_max_kept(pages(tables_dir), lambda v: v[4], lambda v: v[3])

@@ -91,3 +91,28 @@ def test_unique_visitors_stream(spark, sf001, scratch_dir, dirs):
     want = models.watermarked(models.behavior_items(sf001), 3_600_000_000, 3_600_000_000, 500_000,
                               lambda it: it["kind"] == "PV", None, distinct="user")
     same_rows(plain(got), want)
+
+
+def test_ordered_logins_and_alerts(spark, odd_dir, scratch_dir):
+    from eventlens.streaming import patterns as sp
+    source, files = staged(scratch_dir, odd_dir, "login_events", "log_offset", parts=3)
+    release(files[:1])
+    d1, d2 = StreamDirs(f"{scratch_dir}/ordered"), StreamDirs(f"{scratch_dir}/alerts")
+    sp.release_logins(spark, source, d1, 1)
+    sp.failure_alerts(spark, source, d2, max_files_per_trigger=1)
+    release(files[1:])
+    kept = models.kept_logins(odd_dir)
+    same_rows(plain(sp.release_logins(spark, source, d1, 1)), [r[:4] for r in kept])
+    same_rows(plain(sp.failure_alerts(spark, source, d2, max_files_per_trigger=1)), models.login_runs(kept))
+
+
+def test_bounce_stream(spark, odd_dir, scratch_dir):
+    from eventlens.streaming import patterns as sp
+    source, files = staged(scratch_dir, odd_dir, "page_events", "log_offset", parts=3)
+    d = StreamDirs(f"{scratch_dir}/bounces")
+    release(files[:2])
+    sp.detect_bounces(spark, source, d, max_files_per_trigger=1)
+    release(files[2:])
+    got = sp.detect_bounces(spark, source, d, max_files_per_trigger=1)
+    want = [o[:5] for o in models.entry_outcomes(models.kept_pages(odd_dir)) if o[6] == "timeout"]
+    same_rows(plain(got), want)
