@@ -15,9 +15,9 @@ from eventlens.operators.changes import apply_position
 
 def _order_key(order: str) -> F.Column:
     if order == "pos":
-        return F.struct(F.col("pos"), F.col("seq"))
+        return F.struct(F.col("pos").alias("pos"), F.col("seq").alias("seq"))
     if order == "seq":
-        return F.struct(F.col("seq"))
+        return F.struct(F.col("seq").alias("seq"))
     raise ValueError(f"order must be 'pos' or 'seq', not {order!r}")
 
 
@@ -104,3 +104,38 @@ def apply_scores(mutations: DataFrame, order: str = "seq") -> DataFrame:
     return (writes.join(deletes, "key", "left")
             .where(F.col("_deleted_at").isNull() | (F.col("_at") > F.col("_deleted_at")))
             .select("key", "member", "score"))
+
+
+DOC_UPDATE_COLUMNS = ["index", "id", "op", "body", "last"]
+
+
+def fold_document_updates(updates: DataFrame) -> DataFrame:
+    """Documents from per-batch net actions (index, id, op, body, last).
+
+    The action with the largest order key ``last`` wins per document,
+    whichever batch carried it; documents whose winner is a DELETE are gone.
+    """
+    last = F.max_by(F.struct("op", "body"), F.col("last")).alias("_w")
+    return (updates.groupBy("index", "id").agg(last)
+            .where(F.col("_w.op") != "DELETE")
+            .select("index", "id", F.col("_w.body").alias("body")))
+
+
+def hash_updates(mutations: DataFrame, order: str = "pos"):
+    """Net effect of a batch of hash mutations: (writes, deletes).
+
+    ``writes`` holds each (key, field)'s last value with its order key
+    ``_written_at``; ``deletes`` each key's last DELETE order key.
+    """
+    deletes, writes = _hash_state(mutations, order)
+    return writes, deletes
+
+
+def fold_hash_updates(writes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Hash fields from per-batch net writes and deletes (see :func:`hash_updates`)."""
+    w = (writes.groupBy("key", "field")
+         .agg(F.max_by("value", "_written_at").alias("value"), F.max("_written_at").alias("_written_at")))
+    d = deletes.groupBy("key").agg(F.max("_deleted_at").alias("_deleted_at"))
+    return (w.join(d, "key", "left")
+            .where(F.col("_deleted_at").isNull() | (F.col("_written_at") > F.col("_deleted_at")))
+            .select("key", "field", "value"))

@@ -116,3 +116,21 @@ def test_bounce_stream(spark, odd_dir, scratch_dir):
     got = sp.detect_bounces(spark, source, d, max_files_per_trigger=1)
     want = [o[:5] for o in models.entry_outcomes(models.kept_pages(odd_dir)) if o[6] == "timeout"]
     same_rows(plain(got), want)
+
+
+def test_sync_streams_survive_restart(spark, odd_dir, scratch_dir):
+    from eventlens.plans import sync as batch_sync
+    from eventlens.streaming import sync as stream_sync
+    from tests.compare import json_value
+    source, files = staged(scratch_dir, odd_dir, "order_changes", "seq", parts=3)
+    more = split_table(odd_dir, "product_changes", source, 2, "seq")
+    docs, hashes = StreamDirs(f"{scratch_dir}/docs"), StreamDirs(f"{scratch_dir}/hashes")
+    release(files[:1] + more[:1])
+    stream_sync.sync_documents(spark, source, docs, max_files_per_trigger=1)
+    stream_sync.sync_hashes(spark, source, hashes, max_files_per_trigger=1)
+    release(files[1:] + more[1:])
+    got_docs = stream_sync.sync_documents(spark, source, docs, max_files_per_trigger=1)
+    got_hashes = stream_sync.sync_hashes(spark, source, hashes, max_files_per_trigger=1)
+    norm = lambda rows: [(i, d, json_value(b)) for i, d, b in rows]
+    same_rows(norm(plain(got_docs)), norm(plain(batch_sync.sync_to_search_index(spark, odd_dir))))
+    same_rows(plain(got_hashes), plain(batch_sync.sync_to_kv_hashes(spark, odd_dir)))
