@@ -109,3 +109,20 @@ def final_board(named_facts: DataFrame, key: str = "product_count") -> DataFrame
             .agg(F.max_by("orders", "_day_last").alias("score"))
             .select(F.lit(key).alias("key"), F.col("product_name").alias("member"),
                     F.col("score").cast("double").alias("score")))
+
+
+def batch_summary(facts: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+    """What one batch of facts does to each group's counter.
+
+    Per group: ``_reset`` (the batch holds an UPDATE), ``_add`` (the deltas
+    after the batch's last UPDATE, or all of them) and ``_last_ts`` (the
+    latest ``ts_ms``).  A counter ``c`` becomes ``_add`` after the batch if
+    ``_reset``, else ``c + _add``.
+    """
+    resets = (facts.where(F.col("op") == "UPDATE").groupBy(*keys)
+              .agg(F.max(order).alias("_reset_at")))
+    after = F.when(F.col("_reset_at").isNull() | (F.col(order) > F.col("_reset_at")), delta()).otherwise(0)
+    return (facts.join(resets, keys, "left").groupBy(*keys)
+            .agg(F.max(F.col("_reset_at").isNotNull()).alias("_reset"),
+                 F.sum(after).cast("bigint").alias("_add"),
+                 F.max("ts_ms").alias("_last_ts")))

@@ -134,3 +134,33 @@ def test_sync_streams_survive_restart(spark, odd_dir, scratch_dir):
     norm = lambda rows: [(i, d, json_value(b)) for i, d, b in rows]
     same_rows(norm(plain(got_docs)), norm(plain(batch_sync.sync_to_search_index(spark, odd_dir))))
     same_rows(plain(got_hashes), plain(batch_sync.sync_to_kv_hashes(spark, odd_dir)))
+
+
+def test_live_counters_and_board_survive_restart(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    from eventlens.plans import orders as batch_orders
+    from eventlens.sources import read_table
+    from eventlens.streaming import orders as so
+    source, files = staged(scratch_dir, odd_dir, "order_changes", "seq", parts=3)
+    more = split_table(odd_dir, "product_changes", source, 2, "seq")
+    counters_dirs, board_dirs = StreamDirs(f"{scratch_dir}/counters"), StreamDirs(f"{scratch_dir}/board")
+    kv = read_table(spark, odd_dir, "kv_export")
+    release(files[:1] + more[:1])
+    so.live_counters(spark, source, counters_dirs, kv, max_files_per_trigger=1)
+    so.rename_following_board(spark, source, board_dirs, max_files_per_trigger=1)
+    release(files[1:] + more[1:])
+    got = so.live_counters(spark, source, counters_dirs, kv, max_files_per_trigger=1)
+    board = so.rename_following_board(spark, source, board_dirs, max_files_per_trigger=1)
+    facts = batch_orders.order_facts(spark, odd_dir)
+    max_ts = facts.agg(F.max("ts_ms")).first()[0]
+    last = facts.groupBy("day").agg(F.max("ts_ms").alias("last"))
+    named = batch_orders.looked_up_facts(spark, odd_dir).withColumn(
+        "product_name", F.coalesce("product_name", F.lit("null")))
+    last_named = named.groupBy("day", "product_name").agg(F.max("ts_ms").alias("last"))
+    full = batch_orders.order_leaderboard_lookup(spark, odd_dir)
+    alive_all = full.where("scope = 'all'").join(last, "day").where(F.col("last") > max_ts - 2 * 86400000)
+    alive_prod = full.where("scope = 'product'").join(last_named, ["day", "product_name"]).where(
+        F.col("last") > max_ts - 2 * 86400000)
+    want = alive_all.select(full.columns).unionByName(alive_prod.select(full.columns))
+    same_rows(plain(got), plain(want))
+    same_rows(plain(board), plain(batch_orders.order_leaderboard_changelog(spark, odd_dir)))
