@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.functions.durations import duration_us
 from eventlens.functions.time import utc_day_of_ms
@@ -16,14 +16,14 @@ from eventlens.operators import sinks
 from eventlens.operators.joins import broadcast_if_small
 from eventlens.sources.changes import CHANGE_COLUMNS, decode_change_feed
 from eventlens.sources.files import read_table
+from eventlens.streaming import schemas
 from eventlens.streaming.landing import change_stream
 from eventlens.streaming.runner import (
     StreamDirs, latest_state, read_batches, read_state, run_until_done, write_batch,
 )
 
-COUNTER_SCHEMA = StructType.fromDDL(
-    "day date, scope string, product_name string, orders bigint, last_ts bigint")
-CLOCK_SCHEMA = StructType.fromDDL("max_ts bigint")
+COUNTER_SCHEMA = schemas.COUNTERS
+CLOCK_SCHEMA = schemas.FEED_CLOCK
 
 
 def _order_item_facts(batch: DataFrame) -> DataFrame:
@@ -87,12 +87,10 @@ def live_order_counters_stream(spark: SparkSession, tables_dir: str) -> DataFram
                          read_table(spark, tables_dir, "kv_export"))
 
 
-CHANGE_SCHEMA = StructType.fromDDL(
-    "op string, before map<string,string>, after map<string,string>, ts_ms bigint, db string, "
-    "tbl string, keys array<string>, after_json string, seq bigint")
-FACT_SCHEMA = StructType.fromDDL("seq bigint, op string, ts_ms bigint, product_id string, day date")
-BOARD_SCHEMA = StructType.fromDDL("day date, product_name string, orders bigint")
-MARK_SCHEMA = StructType.fromDDL("from_day date")
+CHANGE_SCHEMA = schemas.CHANGE
+FACT_SCHEMA = schemas.FACT
+BOARD_SCHEMA = schemas.BOARD
+MARK_SCHEMA = schemas.BOARD_MARK
 
 
 def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDirs,
@@ -128,10 +126,9 @@ def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDir
 
     stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     run_until_done(stream, process, dirs.checkpoint)
-    boards = spark.read.schema(StructType(BOARD_SCHEMA.fields + [StructType.fromDDL("batch long").fields[0]])) \
-        .parquet(dirs.output("board"))
-    marks = spark.read.schema(StructType(MARK_SCHEMA.fields + [StructType.fromDDL("batch long").fields[0]])) \
-        .parquet(dirs.output("marks"))
+    batch = StructField("batch", LongType())
+    boards = spark.read.schema(StructType(BOARD_SCHEMA.fields + [batch])).parquet(dirs.output("board"))
+    marks = spark.read.schema(StructType(MARK_SCHEMA.fields + [batch])).parquet(dirs.output("marks"))
     days = boards.select("day").distinct()
     latest = (days.join(marks, F.col("from_day") <= F.col("day")).groupBy("day")
               .agg(F.max("batch").alias("batch")))

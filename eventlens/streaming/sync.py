@@ -11,21 +11,19 @@ updates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
 from eventlens.sources.changes import decode_change_feed
+from eventlens.streaming import schemas
 from eventlens.streaming.landing import change_stream
 from eventlens.streaming.runner import StreamDirs, run_until_done, write_batch
 
 ALL_TABLES = ".*\\..*"
 
-DOC_UPDATES = StructType.fromDDL(
-    "index string, id string, op string, body string, last struct<pos: bigint, seq: bigint>")
-HASH_WRITES = StructType.fromDDL(
-    "key string, field string, value string, _written_at struct<pos: bigint, seq: bigint>")
-HASH_DELETES = StructType.fromDDL("key string, _deleted_at struct<pos: bigint, seq: bigint>")
+DOC_UPDATES = schemas.DOC_UPDATES
+HASH_WRITES = schemas.HASH_WRITES
+HASH_DELETES = schemas.HASH_DELETES
 
 
 def _read(spark, path, schema):
