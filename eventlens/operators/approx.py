@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventlens.functions.durations import duration_us
-from eventlens.operators.traffic import top_n_per_window
+from eventlens.operators.traffic import SWEEP_FANOUT, _swept_counts, top_n_per_window
 
 
 def approx_top_n_per_window(rows: DataFrame, key: str, n: int, size: str, slide: str,
@@ -33,11 +33,15 @@ def approx_top_n_per_window(rows: DataFrame, key: str, n: int, size: str, slide:
                    .agg(F.count(F.lit(1)).alias("_n")))
     keep = Window.partitionBy("_pane").orderBy(F.col("_n").desc(), F.col(key).asc())
     summary = (pane_counts.withColumn("_r", F.row_number().over(keep))
-               .where(F.col("_r") <= capacity))
-    fanned = summary.select(
-        F.col(key), "_n", "_pane",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size_us // slide_us).cast("bigint"))).alias("_k"))
-    estimates = (fanned.groupBy(F.timestamp_micros(F.col("_pane") + F.col("_k") * slide_us)
-                                .alias("window_end"), F.col(key))
-                 .agg(F.sum("_n").cast("double").alias("views_estimate")))
+               .where(F.col("_r") <= capacity).drop("_r"))
+    if size_us // slide_us > SWEEP_FANOUT:
+        estimates = _swept_counts(summary, key, size_us, slide_us, "views_estimate")
+    else:
+        fanned = summary.select(
+            F.col(key), "_n", "_pane",
+            F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size_us // slide_us).cast("bigint"))).alias("_k"))
+        estimates = (fanned.groupBy(F.timestamp_micros(F.col("_pane") + F.col("_k") * slide_us)
+                                    .alias("window_end"), F.col(key))
+                     .agg(F.sum("_n").alias("views_estimate")))
+    estimates = estimates.withColumn("views_estimate", F.col("views_estimate").cast("double"))
     return top_n_per_window(estimates, key, n, count_name="views_estimate")

@@ -49,10 +49,9 @@ def read_change_feed(*feeds: DataFrame, startup: str = "initial", start: int = 0
     return envelopes.where(ts_ms > F.lit(start))
 
 
-def _is_object_or_null(image):
-    """True for an absent image, a JSON null or a JSON object."""
-    return (image.isNull() | F.is_variant_null(image)
-            | F.schema_of_variant(image).startswith("OBJECT"))
+def _is_object_or_null(image, as_map):
+    """True for an absent image, a JSON null or a JSON object (one that reads as a map)."""
+    return image.isNull() | F.is_variant_null(image) | as_map.isNotNull()
 
 
 def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -66,10 +65,9 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("value"), _ENVELOPE_SCHEMA)
     image_type = "map<string,string>"
-    before = F.from_json(F.to_json(env["before"]), image_type)
-    after = F.from_json(F.to_json(env["after"]), image_type)
-    ts_ms = F.when(F.schema_of_variant(env["ts_ms"]).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                   F.try_variant_get(env["ts_ms"], "$", "bigint"))
+    before = F.try_variant_get(env["before"], "$", image_type)
+    after = F.try_variant_get(env["after"], "$", image_type)
+    ts_ms = F.try_variant_get(env["ts_ms"], "$", "bigint")
     op = env["op"]
     kind = F.lit(None).cast("string")
     for code, name in OP_KINDS.items():
@@ -78,7 +76,7 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
     error = (F.when(env.isNull(), F.lit("value is not a JSON object"))
              .when(kind.isNull(), F.concat(F.lit("unknown op "), F.coalesce(op, F.lit("null"))))
              .when(ts_ms.isNull(), F.lit("bad ts_ms"))
-             .when(~_is_object_or_null(env["before"]) | ~_is_object_or_null(env["after"]),
+             .when(~_is_object_or_null(env["before"], before) | ~_is_object_or_null(env["after"], after),
                    F.lit("row image is not an object")))
     return envelopes.select(
         *ENVELOPE_COLUMNS,
