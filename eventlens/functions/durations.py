@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 _UNIT_US = {
-    "microsecond": 1, "us": 1,
+    "microsecond": 1, "us": 1, "u": 1,
     "millisecond": 1_000, "ms": 1_000,
     "second": 1_000_000, "s": 1_000_000, "sec": 1_000_000,
     "minute": 60_000_000, "min": 60_000_000, "m": 60_000_000,

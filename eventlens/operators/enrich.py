@@ -46,7 +46,7 @@ def lookup_enrich(facts: DataFrame, kv: DataFrame, prefix: str = "shop_product_"
 
 
 def name_history(product_changes: DataFrame) -> DataFrame:
-    """Validity intervals of product names: (product_id, valid_from, valid_to, name).
+    """Validity intervals of product names: (product_id, valid_from, valid_to, name, seq).
 
     Each change sets its product's name to the after image's name, or the
     before image's for a delete (a delete removes nothing).  A name holds
@@ -62,7 +62,7 @@ def name_history(product_changes: DataFrame) -> DataFrame:
     w = Window.partitionBy("product_id").orderBy("ts_ms", "seq")
     return changes.select(
         "product_id", F.col("ts_ms").alias("valid_from"),
-        F.lead("ts_ms").over(w).alias("valid_to"), "name")
+        F.lead("ts_ms").over(w).alias("valid_to"), "name", "seq")
 
 
 def _as_of(facts: DataFrame, history: DataFrame, at: F.Column, out: str) -> DataFrame:
@@ -84,6 +84,22 @@ def changelog_enrich(facts: DataFrame, history: DataFrame, out: str = "product_n
     return named.withColumn(out, F.coalesce(F.col(out), F.lit(MISSING))).drop(out + "_found")
 
 
+def labels_at(facts: DataFrame, at: F.Column, history: DataFrame, out: str = "product_name") -> DataFrame:
+    """Label each fact with its product's name as of instant ``at`` (epoch ms).
+
+    A fact whose product is unknown at its own time is labelled 'null'; the
+    others take the name of the latest change at or before ``at``, so a
+    rename moves the counts of earlier facts to the new name.
+    """
+    at_arrival = _as_of(facts, history, F.col("ts_ms"), "_arrival")
+    with_at = at_arrival.withColumn("_label_at", at)
+    at_label = _as_of(with_at, history, F.col("_label_at"), "_label_name")
+    label = F.when(F.col("_arrival_found").isNull(), F.lit(MISSING)).otherwise(
+        F.coalesce(F.col("_label_name"), F.lit(MISSING)))
+    return at_label.withColumn(out, label).drop(
+        "_arrival", "_arrival_found", "_label_at", "_label_name", "_label_name_found")
+
+
 def end_of_day_labels(facts: DataFrame, history: DataFrame, out: str = "product_name") -> DataFrame:
     """Label each fact with its product's name at the end of its UTC day.
 
@@ -92,10 +108,13 @@ def end_of_day_labels(facts: DataFrame, history: DataFrame, out: str = "product_
     so a rename moves that day's count to the new name while earlier days
     keep the old one.
     """
-    at_arrival = _as_of(facts, history, F.col("ts_ms"), "_arrival")
-    with_eod = at_arrival.withColumn("_eod", day_end_ms(F.col("day")) - 1)
-    at_eod = _as_of(with_eod, history, F.col("_eod"), "_eod_name")
-    label = F.when(F.col("_arrival_found").isNull(), F.lit(MISSING)).otherwise(
-        F.coalesce(F.col("_eod_name"), F.lit(MISSING)))
-    return at_eod.withColumn(out, label).drop(
-        "_arrival", "_arrival_found", "_eod", "_eod_name", "_eod_name_found")
+    return labels_at(facts, day_end_ms(F.col("day")) - 1, history, out)
+
+
+def renames(history: DataFrame) -> DataFrame:
+    """Changes that give an already named product a different name: (product_id, ts_ms, name)."""
+    w = Window.partitionBy("product_id").orderBy("valid_from", "seq")
+    prev = history.withColumn("_prev", F.lag("name").over(w)).withColumn(
+        "_has_prev", F.lag(F.lit(True)).over(w))
+    return (prev.where(F.col("_has_prev") & ~F.col("_prev").eqNullSafe(F.col("name")))
+            .select("product_id", F.col("valid_from").alias("ts_ms"), "name"))

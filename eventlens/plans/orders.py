@@ -103,3 +103,16 @@ def apply_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final product-board sorted set (key, member, score)."""
     return counters.final_board(looked_up_facts(spark, tables_dir))
+
+
+def apply_expiry(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """The product board key at ``as_of`` (epoch ms; default the feed's last order change).
+
+    Renames clear the board, republish the day's counts under the new name
+    and make the key expire at 23:59:59 that day.  Columns: (key, member,
+    score, expire_at).
+    """
+    from eventlens.operators import board
+    facts = order_facts(spark, tables_dir)
+    at = as_of if as_of is not None else board.latest_fact_time(facts)
+    return board.board_as_of(facts, product_history(spark, tables_dir), at)

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.durations import duration_us
 from eventlens.operators.scan import prior_max
-from eventlens.operators.traffic import top_n_per_window
+from eventlens.operators.traffic import top_n_per_window, unique_visitors_early
 from eventlens.sources.access import parse_access_lines
 from eventlens.sources.behavior import parse_behavior_lines
 from eventlens.sources.files import accepted
@@ -94,16 +94,32 @@ class WatermarkedWindows:
     def __init__(self, spark: SparkSession, dirs: StreamDirs, key: str, key_type, spec: WindowSpec,
                  parse: Callable[[DataFrame], DataFrame], mode: str = "count",
                  rank: Callable[[DataFrame], DataFrame] | None = None):
-        if mode not in ("count", "distinct"):
-            raise ValueError("mode must be 'count' or 'distinct'")
+        if mode not in ("count", "distinct", "first_seen"):
+            raise ValueError("mode must be 'count', 'distinct' or 'first_seen'")
+        if mode == "first_seen" and spec.size_us != spec.slide_us:
+            raise ValueError("first_seen windows must be tumbling")
         self.spark, self.dirs, self.key, self.spec = spark, dirs, key, spec
         self.parse, self.mode, self.rank = parse, mode, rank
         fields = [StructField("_end", LongType()), StructField(key, key_type)]
         if mode == "count":
             fields.append(StructField("_n", LongType()))
+        if mode == "first_seen":
+            fields.append(StructField("_first_us", LongType()))
         self.open_schema = StructType(fields)
 
+    def _hits(self, rows: DataFrame) -> DataFrame:
+        if self.mode != "first_seen":
+            return window_ends(rows, self.spec, [self.key])
+        size = self.spec.size_us
+        end = F.col("_ts_us") - F.pmod(F.col("_ts_us"), F.lit(size)) + size
+        late = F.col("_m").isNotNull() & (end <= F.col("_m") - self.spec.delay_us)
+        return (rows.where(~late).groupBy(end.alias("_end"), F.col(self.key))
+                .agg(F.min("_ts_us").alias("_first_us")))
+
     def _merge(self, opened: DataFrame, hits: DataFrame) -> DataFrame:
+        if self.mode == "first_seen":
+            return (opened.unionByName(hits).groupBy("_end", self.key)
+                    .agg(F.min("_first_us").alias("_first_us")))
         if self.mode == "distinct":
             return opened.unionByName(hits.select("_end", self.key)).dropDuplicates(["_end", self.key])
         return (opened.unionByName(hits).groupBy("_end", self.key)
@@ -117,7 +133,7 @@ class WatermarkedWindows:
             batch_max = rows.agg(F.max("_ts_us")).first()[0]
             known = [v for v in (carried, batch_max) if v is not None]
             new_max = max(known) if known else None
-            hits = window_ends(rows.where(F.col("_counted")), self.spec, [self.key])
+            hits = self._hits(rows.where(F.col("_counted")))
             merged = self._merge(read_state(self.spark, self.dirs.state("open"), batch_id,
                                             self.open_schema), hits).persist()
             if new_max is None:
@@ -129,13 +145,29 @@ class WatermarkedWindows:
             if self.rank is not None:
                 write_batch(self.rank(self._finish(done)), self.dirs.output("ranked"), batch_id)
             write_batch(merged.where(~closed), self.dirs.state("open"), batch_id)
+            if self.mode == "first_seen" and new_max is not None:
+                write_batch(self._early(merged.where(~closed), new_max), self.dirs.output("early"), batch_id)
             write_batch(self.spark.createDataFrame([(new_max,)], CLOCK_SCHEMA),
                         self.dirs.state("clock"), batch_id)
             merged.unpersist()
         finally:
             rows.unpersist()
 
+    def _early(self, opened: DataFrame, clock_us: int) -> DataFrame:
+        """Provisional counts of open windows as of the clock's last passed tick."""
+        every = self.every_us
+        tick = clock_us - clock_us % every
+        return (opened.where(F.col("_first_us") < F.lit(tick)).groupBy("_end")
+                .agg(F.count(F.lit(1)).alias("visitors"))
+                .select(F.timestamp_micros("_end").alias("window_end"),
+                        F.timestamp_micros(F.lit(tick)).alias("as_of"), "visitors"))
+
+    every_us = 300_000_000
+
     def _finish(self, windows: DataFrame) -> DataFrame:
+        if self.mode == "first_seen":
+            views = windows.select(F.col(self.key), F.timestamp_micros("_first_us").alias("ts"))
+            return unique_visitors_early(views, self.spec.size, f"{self.every_us} us", user=self.key)
         if self.mode == "distinct":
             return (windows.groupBy("_end").agg(F.count(F.lit(1)).alias("visitors"))
                     .select(F.timestamp_micros("_end").alias("window_end"), "visitors"))
@@ -198,6 +230,18 @@ def visitors_job(spark, dirs, spec=VISITOR_WINDOWS) -> WatermarkedWindows:
     return WatermarkedWindows(spark, dirs, "user_id", LongType(), spec, _behavior_rows, mode="distinct")
 
 
+def early_visitors_job(spark, dirs, spec=VISITOR_WINDOWS, every: str = "5 minutes") -> WatermarkedWindows:
+    """Distinct page-view users per tumbling window at every ``every`` tick.
+
+    When a window closes, its cumulative counts at every tick are emitted;
+    they are final, whatever the batches.  Each batch also writes
+    provisional counts of the open windows as of the clock's last tick.
+    """
+    job = WatermarkedWindows(spark, dirs, "user_id", LongType(), spec, _behavior_rows, mode="first_seen")
+    job.every_us = duration_us(every)
+    return job
+
+
 def watermarked_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item view counts of the behaviour-log table read as a stream."""
     job = item_views_job(spark, StreamDirs.fresh(spark, "item-counts"))
@@ -226,3 +270,9 @@ def unique_visitors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct page-view users of the behaviour-log table read as a stream."""
     job = visitors_job(spark, StreamDirs.fresh(spark, "visitors"))
     return run_windows(spark, tables_dir, "behavior_log", job)
+
+
+def unique_visitors_early_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative hourly visitors every five minutes from the behaviour-log stream."""
+    job = early_visitors_job(spark, StreamDirs.fresh(spark, "early-visitors"))
+    return run_windows(spark, tables_dir, "behavior_log", job)

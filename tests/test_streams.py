@@ -164,3 +164,30 @@ def test_live_counters_and_board_survive_restart(spark, odd_dir, scratch_dir):
     want = alive_all.select(full.columns).unionByName(alive_prod.select(full.columns))
     same_rows(plain(got), plain(want))
     same_rows(plain(board), plain(batch_orders.order_leaderboard_changelog(spark, odd_dir)))
+
+
+def test_early_visitor_ticks_are_final(spark, odd_dir, scratch_dir, dirs):
+    source, files = staged(scratch_dir, odd_dir, "behavior_log", "log_offset", parts=3)
+    release(files[:1])
+    windows.run_windows(spark, source, "behavior_log", windows.early_visitors_job(spark, dirs), 1)
+    release(files[1:])
+    got = windows.run_windows(spark, source, "behavior_log", windows.early_visitors_job(spark, dirs), 1)
+    kept = []
+    m = None
+    for it in models.behavior_items(odd_dir):
+        end = it["ts"] - it["ts"] % 3_600_000_000 + 3_600_000_000
+        if it["kind"] == "PV" and (m is None or end > m - 500_000):
+            kept.append(it)
+        m = it["ts"] if m is None else max(m, it["ts"])
+    per_window = {}
+    for it in kept:
+        end = it["ts"] - it["ts"] % 3_600_000_000 + 3_600_000_000
+        per_window.setdefault(end, []).append((it["ts"], it["user"]))
+    want = []
+    for end, vs in per_window.items():
+        first = min(t for t, _ in vs)
+        tick = first - first % 300_000_000 + 300_000_000
+        while tick <= end:
+            want.append((end, tick, len({u for t, u in vs if t < tick})))
+            tick += 300_000_000
+    same_rows(plain(got), want)
