@@ -9,7 +9,8 @@ parse raw input, the malformed rows under ``--out``/quarantine); with
 ``--print`` each result row is also printed as one JSON record.  ``stream``
 runs the streaming form over the files landed in ``--tables``, keeping its
 checkpoint and state under ``--out`` so a later run resumes after the last
-committed batch.  ``--master`` and ``--conf key=value`` configure Spark.
+committed batch; with ``--every '1 second'`` it keeps running, one batch
+per second, until stopped.  ``--master`` and ``--conf key=value`` configure Spark.
 """
 
 from __future__ import annotations
@@ -80,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None)
         p.add_argument("--conf", action="append", help="Spark setting key=value")
         p.add_argument("--print", action="store_true", help="also print each result row")
+        p.add_argument("--every", default=None,
+                       help="stream: trigger interval such as '1 second'; runs until stopped")
     args = parser.parse_args(argv)
 
     from eventlens.jobs import JOBS
@@ -94,7 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         import importlib
         from eventlens.streaming.runner import StreamDirs
         module, func = STREAMS[args.job]
-        result = getattr(importlib.import_module(module), func)(spark, args.tables, StreamDirs(args.out), **params)
+        dirs = StreamDirs(args.out, every=getattr(args, "every", None))
+        result = getattr(importlib.import_module(module), func)(spark, args.tables, dirs, **params)
     else:
         job = JOBS[args.job]
         result = job.run(spark, args.tables, **params)

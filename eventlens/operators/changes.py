@@ -31,7 +31,7 @@ def filter_tables(changes: DataFrame, tables: str) -> DataFrame:
                          & F.col("tbl").isNotNull())
 
 
-def current_image(prefer_after: bool = True) -> Column:
+def current_image() -> Column:
     """The after image, or the before image when after is null."""
     return F.when(F.col("after").isNotNull(), F.col("after")).otherwise(F.col("before"))
 

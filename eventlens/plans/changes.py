@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import changes as ops
-from eventlens.sources import decode_change_feed as decode, read_change_feed as read_feed, read_raw_table
+from eventlens.sources import decode_change_feed as decode, live_envelopes, read_change_feed as read_feed, read_raw_table
 
 FEED_TABLES = ("order_changes", "product_changes")
 
@@ -21,11 +21,23 @@ def read_change_feed(spark: SparkSession, tables_dir: str, startup: str = "initi
     return read_feed(*feeds(spark, tables_dir), startup=startup, start=start)
 
 
+def live_changes(spark: SparkSession, tables_dir: str, names=FEED_TABLES, startup: str = "initial",
+                 start: int = 0) -> DataFrame:
+    """Envelopes of the named feeds from a start position, copies not yet removed."""
+    envelopes = live_envelopes(*feeds(spark, tables_dir, names))
+    if startup == "latest":
+        ts_ms = F.get_json_object(F.col("value"), "$.ts_ms").try_cast("bigint")
+        return envelopes.where(ts_ms > F.lit(start))
+    if startup != "initial":
+        raise ValueError(f"startup must be 'initial' or 'latest', not {startup!r}")
+    return envelopes
+
+
 def decoded_changes(spark: SparkSession, tables_dir: str, names=FEED_TABLES,
                     on_error: str = "quarantine", startup: str = "initial",
                     start: int = 0) -> DataFrame:
-    """Typed change rows of the named feeds."""
-    return decode(read_feed(*feeds(spark, tables_dir, names), startup=startup, start=start), on_error)
+    """Typed change rows of the named feeds, one per envelope."""
+    return decode(live_changes(spark, tables_dir, names, startup, start), on_error, unique=True)
 
 
 def decode_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

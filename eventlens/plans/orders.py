@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import counters, enrich
 from eventlens.operators import changes as ops
-from eventlens.plans.changes import decoded_changes, order_item_changes
-from eventlens.sources import read_raw_table, read_table
+from eventlens.plans.changes import decoded_changes, live_changes
+from eventlens.sources import decode_change_feed as decode
+from eventlens.sources import read_table
 
 FACT_COLUMNS = ["seq", "op", "ts_ms", "product_id", "product_name"]
 
 
 def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts of shop.order_items changes: (seq, op, ts_ms, product_id, day)."""
-    return enrich.order_facts(order_item_changes(spark, tables_dir))
+    """Facts of shop.order_items changes: (seq, op, ts_ms, product_id, day).
+
+    Copies decode to identical facts, so they are removed with a distinct
+    over the five projected columns: a hash aggregate whose shuffle every
+    branch of a counter plan reuses, so the JSON is decoded once.
+    """
+    changes = decode(live_changes(spark, tables_dir, ("order_changes",)))
+    items = ops.filter_tables(changes, "shop.order_items")
+    return enrich.order_facts(items).distinct()
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.text import word_count
-from eventlens.sources import read_raw_table, read_table
+from eventlens.sources import read_raw_table
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

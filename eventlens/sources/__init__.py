@@ -11,7 +11,7 @@ from eventlens.sources.access import parse_access_lines, ingest_access_log
 from eventlens.sources.logins import parse_login_events, ingest_login_events
 from eventlens.sources.pages import parse_page_events, ingest_page_events
 from eventlens.sources.changes import (
-    unique_envelopes, read_change_feed, parse_change_envelopes, decode_change_feed,
+    live_envelopes, unique_envelopes, read_change_feed, parse_change_envelopes, decode_change_feed,
 )
 
 __all__ = [
@@ -20,5 +20,5 @@ __all__ = [
     "parse_access_lines", "ingest_access_log",
     "parse_login_events", "ingest_login_events",
     "parse_page_events", "ingest_page_events",
-    "unique_envelopes", "read_change_feed", "parse_change_envelopes", "decode_change_feed",
+    "live_envelopes", "unique_envelopes", "read_change_feed", "parse_change_envelopes", "decode_change_feed",
 ]

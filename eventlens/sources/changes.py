@@ -23,13 +23,18 @@ OP_KINDS = {"r": "INSERT", "c": "INSERT", "u": "UPDATE", "d": "DELETE"}
 _ENVELOPE_SCHEMA = "op string, ts_ms variant, before variant, after variant"
 
 
+def live_envelopes(*feeds: DataFrame) -> DataFrame:
+    """Union of feeds without tombstones; redelivered copies still included."""
+    union = reduce(lambda a, b: a.unionByName(b), [f.select(*ENVELOPE_COLUMNS) for f in feeds])
+    return union.where(F.col("value").isNotNull())
+
+
 def unique_envelopes(*feeds: DataFrame) -> DataFrame:
     """Union of feeds without tombstones, one envelope per (topic, seq).
 
     Rows of one table that share a ``seq`` are redelivered copies.
     """
-    union = reduce(lambda a, b: a.unionByName(b), [f.select(*ENVELOPE_COLUMNS) for f in feeds])
-    return union.where(F.col("value").isNotNull()).dropDuplicates(["topic", "seq"])
+    return live_envelopes(*feeds).dropDuplicates(["topic", "seq"])
 
 
 def read_change_feed(*feeds: DataFrame, startup: str = "initial", start: int = 0) -> DataFrame:
@@ -87,6 +92,16 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
-def decode_change_feed(envelopes: DataFrame, on_error: str = "quarantine") -> DataFrame:
-    """Typed change rows of the well-formed envelopes (see parse_change_envelopes)."""
-    return accepted(parse_change_envelopes(envelopes), CHANGE_COLUMNS, on_error)
+def decode_change_feed(envelopes: DataFrame, on_error: str = "quarantine",
+                       unique: bool = False) -> DataFrame:
+    """Typed change rows of the well-formed envelopes (see parse_change_envelopes).
+
+    With ``unique``, redelivered copies (same topic and seq) are dropped
+    after decoding: copies decode alike, and deduplicating the decoded rows
+    lets every consumer of the result share one shuffle instead of decoding
+    the JSON again behind it.
+    """
+    rows = accepted(parse_change_envelopes(envelopes), CHANGE_COLUMNS + ["topic"], on_error)
+    if unique:
+        rows = rows.dropDuplicates(["topic", "seq"])
+    return rows.select(*CHANGE_COLUMNS)

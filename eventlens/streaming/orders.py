@@ -13,8 +13,7 @@ from eventlens.functions.time import utc_day_of_ms
 from eventlens.operators import counters, enrich
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
-from eventlens.operators.joins import broadcast_if_small
-from eventlens.sources.changes import CHANGE_COLUMNS, decode_change_feed
+from eventlens.sources.changes import decode_change_feed
 from eventlens.sources.files import read_table
 from eventlens.streaming import schemas
 from eventlens.streaming.landing import change_stream
@@ -77,7 +76,7 @@ def live_counters(spark: SparkSession, source_dir: str, dirs: StreamDirs, kv: Da
         facts.unpersist()
 
     stream = change_stream(spark, source_dir, ("order_changes",), max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint)
+    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     return latest_state(spark, dirs.state("counters"), COUNTER_SCHEMA).drop("last_ts")
 
 
@@ -125,7 +124,7 @@ def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDir
         write_batch(spark.createDataFrame([(from_day,)], MARK_SCHEMA), dirs.output("marks"), batch_id)
 
     stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint)
+    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     batch = StructField("batch", LongType())
     boards = spark.read.schema(StructType(BOARD_SCHEMA.fields + [batch])).parquet(dirs.output("board"))
     marks = spark.read.schema(StructType(MARK_SCHEMA.fields + [batch])).parquet(dirs.output("marks"))
@@ -181,7 +180,7 @@ def refreshing_enrich(spark: SparkSession, source_dir: str, dirs: StreamDirs,
                     dirs.output("enriched"), batch_id)
 
     stream = change_stream(spark, source_dir, ("order_changes",), max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint)
+    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     if cached["dim"] is not None:
         cached["dim"].unpersist()
     return spark.read.parquet(dirs.output("enriched")).select("seq", "op", "ts_ms", "product_id", "product_name")

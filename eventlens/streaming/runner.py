@@ -37,9 +37,15 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class StreamDirs:
-    """Folders of one streaming job: checkpoint, outputs and state."""
+    """Folders of one streaming job (checkpoint, outputs, state) and its trigger.
+
+    ``every`` is the processing-time trigger interval, such as '1 second'
+    for change batches of about one second; with ``None`` the job processes
+    the data landed so far and stops.
+    """
 
     root: str
+    every: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "StreamDirs":
@@ -97,11 +103,13 @@ def latest_state(spark: SparkSession, base: str, schema: StructType) -> DataFram
 
 
 def run_until_done(stream: DataFrame, process: Callable[[DataFrame, int], None],
-                   checkpoint: str, name: str | None = None) -> int:
-    """Run ``process`` on every micro-batch of the data available now, then stop.
+                   checkpoint: str, name: str | None = None, every: str | None = None) -> int:
+    """Run ``process`` on every micro-batch, then return the last batch id (-1 if none).
 
-    Returns the id of the last batch processed (-1 if none).  Running again
-    with the same checkpoint resumes after the last committed batch.
+    Without ``every`` the query processes the data available now and stops;
+    with it, the query triggers every ``every`` until it is stopped.
+    Running again with the same checkpoint resumes after the last committed
+    batch.
     """
     seen = []
 
@@ -109,9 +117,8 @@ def run_until_done(stream: DataFrame, process: Callable[[DataFrame, int], None],
         process(df, batch_id)
         seen.append(batch_id)
 
-    writer = (stream.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()

@@ -10,7 +10,7 @@ updates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
@@ -40,7 +40,7 @@ def sync_documents(spark: SparkSession, source_dir: str, dirs: StreamDirs, table
         write_batch(updates.select(*DOC_UPDATES.names), dirs.output("updates"), batch_id)
 
     stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint)
+    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     return sinks.fold_document_updates(_read(spark, dirs.output("updates"), DOC_UPDATES))
 
 
@@ -55,7 +55,7 @@ def sync_hashes(spark: SparkSession, source_dir: str, dirs: StreamDirs, tables:
         write_batch(deletes.select(*HASH_DELETES.names), dirs.output("deletes"), batch_id)
 
     stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint)
+    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     return sinks.fold_hash_updates(_read(spark, dirs.output("writes"), HASH_WRITES),
                                    _read(spark, dirs.output("deletes"), HASH_DELETES))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.durations import duration_us
@@ -209,7 +209,7 @@ def run_windows(spark: SparkSession, source_dir: str, table: str, job: Watermark
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a window job over the stream of ``table`` and return its windows."""
     stream = table_stream(spark, source_dir, table, max_files_per_trigger)
-    run_until_done(stream, job.process, job.dirs.checkpoint)
+    run_until_done(stream, job.process, job.dirs.checkpoint, every=job.dirs.every)
     return job.result()
 
 
