@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlens.functions.durations import duration_us
-from eventlens.operators.scan import next_in_order, running_reset_counts
 
 # Fan-out (windows per pane) above which counts are swept rather than
 # expanded; also the block width of the sweep's ordered scans.
@@ -74,20 +73,36 @@ def _swept_counts(panes: DataFrame, key: str, size_us: int, slide_us: int,
     leaves after the one ending at ``p + size``.  Summing +n and -n change
     points per key in window-end order gives each key's count, which stays
     constant until the key's next change point; every such run with a
-    positive count expands into its window ends.  Both ordered scans are
-    blocked by time, so a hot key is spread over many tasks.
+    positive count expands into its window ends.
+
+    The running sum and the next change point come from one blocked scan:
+    each key's points are cut into day blocks, scanned per (key, block),
+    and one summary row per block carries the sum so far and the next
+    block's first point, so a hot key is spread over many tasks.
     """
+    blk = F.floor(F.col("_e") / F.lit(SWEEP_BLOCK_US)).cast("bigint")
     enter = panes.select(F.col(key), (F.col("_pane") + slide_us).alias("_e"), F.col("_n").alias("_d"))
     leave = panes.select(F.col(key), (F.col("_pane") + size_us + slide_us).alias("_e"),
                          (-F.col("_n")).alias("_d"))
     points = (enter.unionByName(leave).groupBy(F.col(key), "_e")
               .agg(F.sum("_d").alias("_delta"))
-              .withColumn("_reset", F.lit(False)))
-    counted = running_reset_counts(points, [key], order="_e", delta="_delta", reset="_reset",
-                                   out="_w", block=SWEEP_BLOCK_US)
-    timed = counted.withColumn("_e_ts", F.timestamp_micros(F.col("_e")))
-    runs = next_in_order(timed, key, ["_e"], "_e_ts", ["_e"], SWEEP_BLOCK_US, prefix="_next")
-    ends = F.sequence(F.col("_e"), F.col("_next_e") - slide_us, F.lit(slide_us).cast("bigint"))
+              .withColumn("_blk", blk))
+    inside = Window.partitionBy(key, "_blk").orderBy("_e")
+    scanned = (points
+               .withColumn("_cum", F.sum("_delta").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_next_e", F.lead("_e").over(inside)))
+    blocks = (scanned.groupBy(key, "_blk")
+              .agg(F.sum("_delta").alias("_total"), F.min("_e").alias("_first")))
+    across = Window.partitionBy(key).orderBy("_blk")
+    carried = blocks.select(
+        F.col(key), "_blk",
+        F.coalesce(F.sum("_total").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_carry"),
+        F.lead("_first").over(across).alias("_next_first"))
+    runs = (scanned.join(carried, [key, "_blk"])
+            .select(F.col(key), "_e", (F.col("_carry") + F.col("_cum")).alias("_w"),
+                    F.coalesce(F.col("_next_e"), F.col("_next_first")).alias("_until")))
+    ends = F.sequence(F.col("_e"), F.col("_until") - slide_us, F.lit(slide_us).cast("bigint"))
     return (runs.where(F.col("_w") > 0)
             .select(F.col(key), F.explode(ends).alias("_we"), F.col("_w"))
             .select(F.timestamp_micros(F.col("_we")).alias("window_end"), F.col(key),
