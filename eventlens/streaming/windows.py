@@ -87,19 +87,22 @@ class WatermarkedWindows:
     ``_ts_us`` (event time in microseconds), the grouping column and
     ``_counted`` (whether the row counts, as opposed to only moving the
     clock).  ``mode='count'`` counts rows per (window, key); ``'distinct'``
-    counts distinct keys per window.  With ``rank`` set, each batch also
-    writes the top-n of the windows it closes.
+    counts distinct keys per window; ``'first_seen'`` keeps each key's first
+    time per tumbling window and reports cumulative distinct counts at every
+    ``every`` tick.  With ``rank`` set, each batch also writes the top-n of
+    the windows it closes.
     """
 
     def __init__(self, spark: SparkSession, dirs: StreamDirs, key: str, key_type, spec: WindowSpec,
                  parse: Callable[[DataFrame], DataFrame], mode: str = "count",
-                 rank: Callable[[DataFrame], DataFrame] | None = None):
+                 rank: Callable[[DataFrame], DataFrame] | None = None, every: str = "5 minutes"):
         if mode not in ("count", "distinct", "first_seen"):
             raise ValueError("mode must be 'count', 'distinct' or 'first_seen'")
         if mode == "first_seen" and spec.size_us != spec.slide_us:
             raise ValueError("first_seen windows must be tumbling")
         self.spark, self.dirs, self.key, self.spec = spark, dirs, key, spec
         self.parse, self.mode, self.rank = parse, mode, rank
+        self.every_us = duration_us(every)
         fields = [StructField("_end", LongType()), StructField(key, key_type)]
         if mode == "count":
             fields.append(StructField("_n", LongType()))
@@ -162,8 +165,6 @@ class WatermarkedWindows:
                 .select(F.timestamp_micros("_end").alias("window_end"),
                         F.timestamp_micros(F.lit(tick)).alias("as_of"), "visitors"))
 
-    every_us = 300_000_000
-
     def _finish(self, windows: DataFrame) -> DataFrame:
         if self.mode == "first_seen":
             views = windows.select(F.col(self.key), F.timestamp_micros("_first_us").alias("ts"))
@@ -237,9 +238,8 @@ def early_visitors_job(spark, dirs, spec=VISITOR_WINDOWS, every: str = "5 minute
     they are final, whatever the batches.  Each batch also writes
     provisional counts of the open windows as of the clock's last tick.
     """
-    job = WatermarkedWindows(spark, dirs, "user_id", LongType(), spec, _behavior_rows, mode="first_seen")
-    job.every_us = duration_us(every)
-    return job
+    return WatermarkedWindows(spark, dirs, "user_id", LongType(), spec, _behavior_rows,
+                              mode="first_seen", every=every)
 
 
 def watermarked_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
