@@ -8,7 +8,7 @@ Applying the same mutations twice gives the same target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from eventlens.operators.changes import apply_position
 
@@ -139,3 +139,35 @@ def fold_hash_updates(writes: DataFrame, deletes: DataFrame) -> DataFrame:
     return (w.join(d, "key", "left")
             .where(F.col("_deleted_at").isNull() | (F.col("_written_at") > F.col("_deleted_at")))
             .select("key", "field", "value"))
+
+
+def expire_keys(mutations: DataFrame, as_of_ms: int, ts: str = "ts_ms") -> DataFrame:
+    """Mutations as of ``as_of_ms`` with key expiry turned into deletes.
+
+    A non-DELETE mutation with a positive ``expire_at`` (epoch seconds) gives
+    its key that deadline; later writes keep it, except a STRING write
+    (``kind='STRING'``) or a DELETE, which clear it, and a newer deadline,
+    which replaces it.  A deadline reached by ``as_of_ms`` with nothing
+    clearing or replacing it first acts as a DELETE at that instant.
+    Returns the mutations up to ``as_of_ms`` plus those synthetic deletes
+    (op 'DELETE', ``seq`` null), ready for the folds above when ordered by
+    (``ts``, seq).
+
+    Only deadline-setting and clearing mutations are windowed per key;
+    ordinary writes, however many a key gets, are not.
+    """
+    upto = mutations.where(F.col(ts) <= F.lit(as_of_ms))
+    sets_deadline = (F.col("op") != "DELETE") & (F.coalesce(F.col("expire_at"), F.lit(0)) > 0)
+    clears = (F.col("op") == "DELETE") | (F.col("kind") == "STRING")
+    events = upto.where(sets_deadline | clears).select(
+        "key", F.col(ts).alias("_t"), "seq",
+        F.when(sets_deadline, F.col("expire_at") * 1000).alias("_deadline_ms"))
+    w = Window.partitionBy("key").orderBy("_t", "seq")
+    nxt = events.withColumn("_next_t", F.lead("_t").over(w))
+    fired = nxt.where(F.col("_deadline_ms").isNotNull() & (F.col("_deadline_ms") <= F.lit(as_of_ms))
+                      & (F.col("_next_t").isNull() | (F.col("_next_t") > F.col("_deadline_ms"))))
+    expiries = fired.select("key", F.col("_deadline_ms").alias(ts))
+    filler = {c: F.lit(None).cast(t) for c, t in upto.dtypes if c not in ("key", ts)}
+    filler["op"] = F.lit("DELETE")
+    synthetic = expiries.select("key", ts, *[v.alias(c) for c, v in filler.items()]).select(*upto.columns)
+    return upto.unionByName(synthetic)

@@ -218,3 +218,40 @@ def test_unique_envelopes_skip_tombstones_and_copies(spark):
                              ("s.d.t", '{"id":1}', _env("c", None, {"id": 1}, 1), 1),
                              ("s.d.t", '{"id":1}', None, 2)])
     assert unique_envelopes(env).count() == 1
+
+
+def _score_mutations(spark, rows):
+    # Made-up sorted-set mutations: (seq, ts_ms, op, kind, member, score, expire_at).
+    return spark.createDataFrame(
+        [("board", *r) for r in rows],
+        "key string, seq long, ts_ms long, op string, kind string, member string, score double, expire_at long")
+
+
+def _scores_as_of(muts, as_of):
+    expired = sinks.expire_keys(muts, as_of)
+    ordered = expired.withColumn("seq", F.struct(F.col("ts_ms"), F.coalesce(F.col("seq"), F.lit(-1))))
+    scores = ordered.where(F.coalesce(F.col("kind"), F.lit("")) != "STRING")
+    return {(r.member, r.score) for r in sinks.apply_scores(scores).collect()}
+
+
+def test_expiry_acts_as_delete(spark):
+    day_end_s = 86_399
+    muts = _score_mutations(spark, [
+        (1, 1_000, "INSERT", "ZSET", "a", 1.0, None),
+        (2, 2_000, "DELETE", "ZSET", None, None, None),
+        (3, 3_000, "INSERT", "ZSET", "b", 2.0, day_end_s),
+        (4, 4_000, "INSERT", "ZSET", "c", 1.0, None),
+        (5, 90_000_000, "INSERT", "ZSET", "d", 5.0, None),
+    ])
+    assert _scores_as_of(muts, 50_000) == {("b", 2.0), ("c", 1.0)}
+    assert _scores_as_of(muts, 86_399_000) == set()
+    assert _scores_as_of(muts, 90_000_000) == {("d", 5.0)}
+
+
+def test_string_write_clears_the_deadline(spark):
+    muts = _score_mutations(spark, [
+        (1, 1_000, "INSERT", "ZSET", "a", 1.0, 10),
+        (2, 2_000, "INSERT", "STRING", None, None, None),
+        (3, 3_000, "INSERT", "ZSET", "b", 1.0, None),
+    ])
+    assert _scores_as_of(muts, 20_000) == {("a", 1.0), ("b", 1.0)}
