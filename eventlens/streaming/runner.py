@@ -6,8 +6,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventlens.session import checkpoint_root
 
@@ -28,13 +28,30 @@ def table_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(source_dir)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def batch_ids(spark: SparkSession, base: str) -> list[int]:
+    """Ids of the batches written under ``base`` (folders ``batch=<id>``), ascending."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 @dataclass
 class StreamDirs:
     """Folders of one streaming job (checkpoint, outputs, state) and its trigger.
@@ -76,30 +93,23 @@ def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFram
 
 
 def read_state(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
-    """State left by the batch before ``batch_id`` (empty if there is none).
+    """State left by the latest batch before ``batch_id`` (empty if there is none).
 
-    Batch ids are consecutive; a restarted query replays from the first
-    batch not committed, whose predecessor's state is intact.
+    A batch replayed after a failure reads its predecessor's state, never a
+    partial write of its own.
     """
-    for previous in range(batch_id - 1, -1, -1):
-        path = f"{base}/batch={previous}"
-        if _fs_exists(spark, path):
-            return spark.read.schema(schema).parquet(path)
-        if previous < batch_id - 1:
-            break
-    return spark.createDataFrame([], schema)
+    earlier = [i for i in batch_ids(spark, base) if i < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{base}/batch={earlier[-1]}")
 
 
 def latest_state(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     """The most recent state written under ``base`` (empty if none)."""
-    if not _fs_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
-    batches = spark.read.schema(with_batch).parquet(base)
-    last = batches.agg(F.max("batch")).first()[0]
-    if last is None:
+    ids = batch_ids(spark, base)
+    if not ids:
         return spark.createDataFrame([], schema)
-    return batches.where(F.col("batch") == last).drop("batch")
+    return spark.read.schema(schema).parquet(f"{base}/batch={ids[-1]}")
 
 
 def run_until_done(stream: DataFrame, process: Callable[[DataFrame, int], None],
