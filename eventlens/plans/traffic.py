@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import reports, traffic
 from eventlens.operators.approx import approx_top_n_per_window
+from eventlens.operators.topn import pruned_top_n
 from eventlens.sources import ingest_access_log, ingest_behavior_log, read_raw_table
 
 
@@ -33,9 +34,13 @@ def sliding_item_views(spark: SparkSession, tables_dir: str, size: str = "1 hour
 
 def hot_items(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "1 hour",
               slide: str = "5 minutes") -> DataFrame:
-    """Top ``n`` items per sliding window; ties go to the larger item id."""
-    counts = sliding_item_views(spark, tables_dir, size, slide)
-    return traffic.top_n_per_window(counts, "item_id", n, key_descending=True)
+    """Top ``n`` items per sliding window; ties go to the larger item id.
+
+    Items that cannot reach a window's top ``n`` are pruned by count bounds
+    before any window is counted exactly (see ``eventlens.operators.topn``).
+    """
+    views = page_view_events(spark, tables_dir)
+    return pruned_top_n(views, "item_id", n, size, slide, key_descending=True)
 
 
 def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "1 hour",
@@ -53,9 +58,11 @@ def sliding_url_views(spark: SparkSession, tables_dir: str, size: str = "10 minu
 
 def hot_urls(spark: SparkSession, tables_dir: str, n: int = 5, size: str = "10 minutes",
              slide: str = "5 seconds") -> DataFrame:
-    """Top ``n`` URLs per sliding window; ties go to the smaller URL."""
-    counts = sliding_url_views(spark, tables_dir, size, slide)
-    return traffic.top_n_per_window(counts, "url", n, key_descending=False)
+    """Top ``n`` URLs per sliding window; ties go to the smaller URL.
+
+    As ``hot_items``, URLs that cannot rank are pruned before exact counting.
+    """
+    return pruned_top_n(url_hits(spark, tables_dir), "url", n, size, slide, key_descending=False)
 
 
 def hot_urls_report(spark: SparkSession, tables_dir: str, n: int = 5, size: str = "10 minutes",

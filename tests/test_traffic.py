@@ -114,3 +114,14 @@ def test_sweep_equals_expand(spark, tables, size, slide):
     swept = sliding_counts(views, "item_id", size, slide, method="sweep")
     expanded = sliding_counts(views, "item_id", size, slide, method="expand")
     same_rows(plain(swept), plain(expanded))
+
+
+@pytest.mark.parametrize("n,group", [(1, None), (3, "10 minutes"), (5, "30 minutes")])
+def test_pruned_top_n_equals_full_ranking(spark, tables, n, group):
+    from eventlens.operators.topn import pruned_top_n
+    from eventlens.operators.traffic import sliding_counts, top_n_per_window
+    views = traffic.page_view_events(spark, tables)
+    full = top_n_per_window(sliding_counts(views, "item_id", "1 hour", "5 minutes"), "item_id", n,
+                            key_descending=True)
+    pruned = pruned_top_n(views, "item_id", n, "1 hour", "5 minutes", group=group, key_descending=True)
+    same_rows(plain(pruned), plain(full))
