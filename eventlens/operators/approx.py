@@ -7,7 +7,8 @@ bounded summary, as in the Misra-Gries and Space-Saving sketches) and fans
 out just those.  Each estimate is a lower bound of the exact count; it is
 short by at most the sum, over the window's panes, of the count of the
 first key a pane dropped, which is zero whenever a pane has at most
-``capacity`` distinct keys.
+``capacity`` distinct keys.  The ranking over the summaries prunes keys by
+count bounds as in ``eventlens.operators.topn``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventlens.functions.durations import duration_us
-from eventlens.operators.traffic import SWEEP_FANOUT, _swept_counts, top_n_per_window
+from eventlens.operators.topn import top_n_from_panes
 
 
 def approx_top_n_per_window(rows: DataFrame, key: str, n: int, size: str, slide: str,
@@ -34,14 +35,6 @@ def approx_top_n_per_window(rows: DataFrame, key: str, n: int, size: str, slide:
     keep = Window.partitionBy("_pane").orderBy(F.col("_n").desc(), F.col(key).asc())
     summary = (pane_counts.withColumn("_r", F.row_number().over(keep))
                .where(F.col("_r") <= capacity).drop("_r"))
-    if size_us // slide_us > SWEEP_FANOUT:
-        estimates = _swept_counts(summary, key, size_us, slide_us, "views_estimate")
-    else:
-        fanned = summary.select(
-            F.col(key), "_n", "_pane",
-            F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size_us // slide_us).cast("bigint"))).alias("_k"))
-        estimates = (fanned.groupBy(F.timestamp_micros(F.col("_pane") + F.col("_k") * slide_us)
-                                    .alias("window_end"), F.col(key))
-                     .agg(F.sum("_n").alias("views_estimate")))
-    estimates = estimates.withColumn("views_estimate", F.col("views_estimate").cast("double"))
-    return top_n_per_window(estimates, key, n, count_name="views_estimate")
+    ranked = top_n_from_panes(summary, key, n, size_us, slide_us, count_name="views_estimate")
+    return ranked.withColumn("views_estimate", F.col("views_estimate").cast("double"))
+

@@ -48,13 +48,21 @@ def pruned_top_n(rows: DataFrame, key: str, n: int, size: str, slide: str, group
     omitted).
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    g_us = duration_us(group) if group else chunk_length(size_us, slide_us)
-    if g_us % slide_us or size_us % g_us or g_us <= slide_us:
-        raise ValueError("group must be a multiple of slide, longer than it, and divide size")
-    k_max = size_us // g_us
     us = F.unix_micros(F.col(ts))
     panes = (rows.groupBy(F.col(key), _floor(us, slide_us).alias("_pane"))
              .agg(F.count(F.lit(1)).alias("_n")))
+    return top_n_from_panes(panes, key, n, size_us, slide_us,
+                            duration_us(group) if group else None, count_name, key_descending)
+
+
+def top_n_from_panes(panes: DataFrame, key: str, n: int, size_us: int, slide_us: int,
+                     g_us: int | None = None, count_name: str = "views",
+                     key_descending: bool = False) -> DataFrame:
+    """As :func:`pruned_top_n`, from per-pane counts (key, _pane, _n)."""
+    g_us = g_us or chunk_length(size_us, slide_us)
+    if g_us % slide_us or size_us % g_us or g_us <= slide_us:
+        raise ValueError("group must be a multiple of slide, longer than it, and divide size")
+    k_max = size_us // g_us
     chunks = (panes.groupBy(F.col(key), _floor(F.col("_pane"), g_us).alias("_chunk"))
               .agg(F.sum("_n").alias("_c")))
     spread = chunks.select(
