@@ -12,6 +12,7 @@ from eventlens.sources.logins import parse_login_events, ingest_login_events
 from eventlens.sources.pages import parse_page_events, ingest_page_events
 from eventlens.sources.changes import (
     live_envelopes, unique_envelopes, read_change_feed, parse_change_envelopes, decode_change_feed,
+    snapshot_envelopes,
 )
 
 __all__ = [
@@ -20,5 +21,6 @@ __all__ = [
     "parse_access_lines", "ingest_access_log",
     "parse_login_events", "ingest_login_events",
     "parse_page_events", "ingest_page_events",
-    "live_envelopes", "unique_envelopes", "read_change_feed", "parse_change_envelopes", "decode_change_feed",
+    "live_envelopes", "unique_envelopes", "read_change_feed", "parse_change_envelopes",
+    "decode_change_feed", "snapshot_envelopes",
 ]

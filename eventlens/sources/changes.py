@@ -59,6 +59,27 @@ def _is_object_or_null(image, as_map):
     return image.isNull() | F.is_variant_null(image) | as_map.isNotNull()
 
 
+def snapshot_envelopes(snapshot: DataFrame, topic: str, keys: list[str], ts_ms: int,
+                       position: str | None = None) -> DataFrame:
+    """Envelopes for a table snapshot: one 'r' (read) envelope per row.
+
+    ``snapshot`` is the table as read from the database (``spark.read.jdbc``)
+    or from Parquet; ``keys`` are its primary-key columns in declared order.
+    ``seq`` comes from ``position`` when given, else it is null; every
+    envelope carries ``ts_ms``.  Unioned with a log read from a later
+    position, it gives the 'initial' startup: all rows, then the changes.
+    """
+    after = F.struct(*[F.col(c) for c in snapshot.columns])
+    value = F.to_json(F.struct(F.lit(None).cast("string").alias("before"), after.alias("after"),
+                               F.lit("r").alias("op"), F.lit(ts_ms).cast("bigint").alias("ts_ms")),
+                      {"ignoreNullFields": "false"})
+    return snapshot.select(
+        F.lit(topic).alias("topic"),
+        F.to_json(F.struct(*[F.col(k) for k in keys])).alias("key"),
+        value.alias("value"),
+        (F.col(position).cast("bigint") if position else F.lit(None).cast("bigint")).alias("seq"))
+
+
 def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
     """Decode every envelope into a change row, flagging malformed ones.
 

@@ -255,3 +255,16 @@ def test_string_write_clears_the_deadline(spark):
         (3, 3_000, "INSERT", "ZSET", "b", 1.0, None),
     ])
     assert _scores_as_of(muts, 20_000) == {("a", 1.0), ("b", 1.0)}
+
+
+def test_snapshot_then_log(spark):
+    from eventlens.sources import snapshot_envelopes
+    # A made-up table snapshot and a later change of one of its rows.
+    table = spark.createDataFrame([(1, "a", None), (2, "b", 5)], "id int, name string, qty int")
+    snap = snapshot_envelopes(table, "srv.shop.items", ["id"], ts_ms=1000, position="id")
+    log = _envelopes(spark, [("srv.shop.items", '{"id":2}',
+                              _env("u", {"id": 2, "name": "b", "qty": 5}, {"id": 2, "name": "c", "qty": 5}, 2000), 10)])
+    changes = decode_change_feed(snap.unionByName(log))
+    docs = {r["id"]: json.loads(r["body"]) for r in sinks.apply_documents(ops.document_actions(changes)).collect()}
+    assert docs == {"_1": {"id": 1, "name": "a"}, "_2": {"id": 2, "name": "c", "qty": 5}}
+    assert {r.op for r in changes.where("seq < 10").collect()} == {"INSERT"}
