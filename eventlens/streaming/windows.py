@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.durations import duration_us
 from eventlens.operators.scan import prior_max
+from eventlens.operators.reports import ranked_line, window_reports
 from eventlens.operators.traffic import top_n_per_window, unique_visitors_early
 from eventlens.sources.access import parse_access_lines
 from eventlens.sources.behavior import parse_behavior_lines
@@ -90,7 +91,7 @@ class WatermarkedWindows:
     counts distinct keys per window; ``'first_seen'`` keeps each key's first
     time per tumbling window and reports cumulative distinct counts at every
     ``every`` tick.  With ``rank`` set, each batch also writes the top-n of
-    the windows it closes.
+    the windows it closes and their printed report blocks.
     """
 
     def __init__(self, spark: SparkSession, dirs: StreamDirs, key: str, key_type, spec: WindowSpec,
@@ -146,7 +147,10 @@ class WatermarkedWindows:
             done = merged.where(closed)
             write_batch(done, self.dirs.output("closed"), batch_id)
             if self.rank is not None:
-                write_batch(self.rank(self._finish(done)), self.dirs.output("ranked"), batch_id)
+                ranked = self.rank(self._finish(done)).persist()
+                write_batch(ranked, self.dirs.output("ranked"), batch_id)
+                write_batch(window_reports(ranked, ranked_line(self.key)), self.dirs.output("reports"), batch_id)
+                ranked.unpersist()
             write_batch(merged.where(~closed), self.dirs.state("open"), batch_id)
             if self.mode == "first_seen" and new_max is not None:
                 write_batch(self._early(merged.where(~closed), new_max), self.dirs.output("early"), batch_id)

@@ -191,3 +191,14 @@ def test_early_visitor_ticks_are_final(spark, odd_dir, scratch_dir, dirs):
             want.append((end, tick, len({u for t, u in vs if t < tick})))
             tick += 300_000_000
     same_rows(plain(got), want)
+
+
+def test_ranking_stream_writes_report_blocks(spark, sf001, scratch_dir, dirs):
+    source, files = staged(scratch_dir, sf001, "behavior_log", "log_offset", parts=2)
+    release(files)
+    ranked = windows.run_windows(spark, source, "behavior_log", windows.item_views_job(spark, dirs, n=3), 1)
+    reports = spark.read.parquet(dirs.output("reports"))
+    closed = ranked.select("window_end").distinct().count()
+    assert 0 < reports.count() <= closed
+    sample = reports.first()["report"].split("\n")
+    assert sample[0].startswith("==== window end:") and sample[1].startswith("No.1: item_id=")
