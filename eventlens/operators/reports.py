@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from eventlens.functions.time import utc_text
+
 
 
 def window_reports(ranked: DataFrame, line: Column, window_col: str = "window_end",
@@ -14,7 +15,7 @@ def window_reports(ranked: DataFrame, line: Column, window_col: str = "window_en
     ``ranked`` holds at most a top-n per window, so each block gathers a
     bounded number of lines.
     """
-    header = F.format_string(f"==== {title}: %s ====", F.date_format(F.col(window_col), TIME_FORMAT))
+    header = F.format_string(f"==== {title}: %s ====", utc_text(F.col(window_col)))
     lines = F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("text"))))
     return (ranked.groupBy(window_col)
             .agg(lines.alias("_lines"))
@@ -33,7 +34,7 @@ def ranked_line(key: str, count: str = "views", key_label: str | None = None) ->
 def visitor_line(window_col: str = "window_end", count: str = "visitors") -> Column:
     """'window end <time>: <n> unique visitors' for one count."""
     return F.format_string("window end %s: %d unique visitors",
-                           F.date_format(F.col(window_col), TIME_FORMAT), F.col(count))
+                           utc_text(F.col(window_col)), F.col(count))
 
 
 def print_rows(df: DataFrame, path: str | None = None, label: str | None = None,

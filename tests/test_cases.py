@@ -268,3 +268,15 @@ def test_snapshot_then_log(spark):
     docs = {r["id"]: json.loads(r["body"]) for r in sinks.apply_documents(ops.document_actions(changes)).collect()}
     assert docs == {"_1": {"id": 1, "name": "a"}, "_2": {"id": 2, "name": "c", "qty": 5}}
     assert {r.op for r in changes.where("seq < 10").collect()} == {"INSERT"}
+
+
+def test_report_text_is_utc_in_any_session_zone(spark):
+    from eventlens.operators.reports import visitor_line
+    df = spark.createDataFrame([(1709510400,)], "s long").select(
+        F.timestamp_seconds("s").alias("window_end"), F.lit(3).alias("visitors"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(visitor_line()).first()[0] == "window end 2024-03-04 00:00:00: 3 unique visitors"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
