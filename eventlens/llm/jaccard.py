@@ -104,26 +104,31 @@ def measure(documents: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, set_id long, often array<long>, times array<long>")
 
 
-def rarest_shingles(documents: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``set_id`` and the shingles of which similar sets must share one.
+def rarest_shingles(documents: DataFrame, frequent: np.ndarray, percent: int, extra: int = 5) -> DataFrame:
+    """``set_id`` and the first of its ``shingles`` in an order common to all sets.
 
     Sets of n shingles with ``percent`` similarity share at least that part of n,
-    so they meet among the first of the rest in any common order. Frequent
-    shingles come last in it, the others go by hash. A set repeated within a
-    batch is given once.
+    so they meet among the first ``meeting`` shingles, one more than the rest. By
+    the same count they share ``needed`` of all shingles given here, which are
+    ``extra`` percent of n more; a set that shares fewer has no similar one.
+    Frequent shingles come last in the order, the others go by hash. A set
+    repeated within a batch is given once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = {set_id(s): s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)}
-            rare = []
+            rare, meeting, needed = [], [], []
             for s in sets.values():
                 last = np.isin(s, frequent, assume_unique=True) if len(frequent) else np.zeros(len(s), bool)
-                ordered = np.concatenate([s[~last], s[last]])
-                rare.append(ordered[: len(s) - (percent * len(s) + 99) // 100 + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                                             ["set_id", "shingles"])
+                meeting.append(len(s) - (percent * len(s) + 99) // 100 + 1)
+                rare.append(np.concatenate([s[~last], s[last]])[: meeting[-1] + extra * len(s) // 100])
+                # The other set may be smaller, down to the same percentage.
+                needed.append(1 + extra * percent * len(s) // 10_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sets), pa.int64()), pa.array(meeting, pa.int32()), pa.array(needed, pa.int32()),
+                 pa.array(rare, pa.list_(pa.int64()))], ["set_id", "meeting", "needed", "shingles"])
 
-    return _texts(documents).mapInArrow(run, "set_id long, shingles array<long>")
+    return _texts(documents).mapInArrow(run, "set_id long, meeting int, needed int, shingles array<long>")
 
 
 def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -195,9 +200,12 @@ def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int =
     frequent = np.sort(np.array([r["often"] for r in frequent.collect()], np.int64))
 
     rare = stored(rarest_shingles(documents, frequent, percent), "rarest-shingles")
-    rare = rare.select("set_id", F.explode("shingles").alias("shingle"))
+    rare = rare.select("set_id", "meeting", "needed", F.posexplode("shingles").alias("place", "shingle"))
     shared = stored(rare.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
-    members = stored(rare.join(shared, "shingle"), "members")
+    members = stored(rare.select("set_id", "needed", (F.col("place") < F.col("meeting")).alias("meets"), "shingle")
+                     .join(shared, "shingle"), "members")
+    possible = members.groupBy("set_id").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    members = stored(members.where("meets").join(possible, "set_id").select("shingle", "set_id"), "members")
     pivots = stored(members.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                     .where("pivot != last").select("shingle", "pivot"), "pivots")
     regions = stored(members.join(pivots, "shingle").select("pivot", "set_id").distinct(), "regions")
