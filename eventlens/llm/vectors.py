@@ -112,7 +112,7 @@ def search(vectors: DataFrame, is_query: Column, k: int, rows_per_block: int = 1
     """
     vectors = stored(vectors.select("vec_id", "vector", is_query.alias("is_query")), "vectors")
     total, dims = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    rows_per_block = max(rows_per_block, total // MAX_BLOCKS)
+    dims, rows_per_block = max(1, dims), max(rows_per_block, total // MAX_BLOCKS)
     share = int(min(1.0, sample_rows / max(1, total)) * 1_000_000)
     sample = [r["vector"] + [0] * (dims - len(r["vector"])) for r in
               vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("vector").collect()]
