@@ -29,4 +29,6 @@ def json_integer(value: Column, kind: str = "bigint") -> Column:
     Floats, booleans, objects and strings with other characters give null.
     """
     text = F.try_variant_get(value, "$", "string")
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
+    # A number such as 5.0 has a decimal type, although its text is "5".
+    whole = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(whole & text.rlike(INTEGER_PATTERN), text.try_cast(kind))

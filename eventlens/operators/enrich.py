@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from eventlens.functions.time import day_end_ms, utc_day_of_ms
 from eventlens.operators.changes import current_image
-from eventlens.operators.joins import broadcast_if_small
 
 MISSING = "null"
 
@@ -40,7 +39,7 @@ def product_names_from_hashes(kv: DataFrame, prefix: str = "shop_product_") -> D
 
 def lookup_enrich(facts: DataFrame, kv: DataFrame, prefix: str = "shop_product_") -> DataFrame:
     """Add ``product_name`` from the hash at ``<prefix><product_id>_``; a miss gives null."""
-    names = broadcast_if_small(product_names_from_hashes(kv, prefix))
+    names = product_names_from_hashes(kv, prefix)
     keyed = facts.withColumn("_lookup_key", F.concat(F.lit(prefix), F.col("product_id"), F.lit("_")))
     return keyed.join(names, "_lookup_key", "left").drop("_lookup_key")
 
@@ -71,7 +70,7 @@ def _as_of(facts: DataFrame, history: DataFrame, at: F.Column, out: str) -> Data
                        F.col("name").alias(out), F.lit(True).alias(out + "_found"))
     cond = ((F.col("product_id") == F.col("_pid")) & (F.col("valid_from") <= at)
             & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
-    return (facts.join(broadcast_if_small(h), cond, "left")
+    return (facts.join(h, cond, "left")
             .drop("_pid", "valid_from", "valid_to"))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventlens.functions.durations import duration_us
-from eventlens.operators.traffic import top_n_per_window
+from eventlens.operators.traffic import sliding_counts, top_n_per_window
 
 
 def _floor(c, step: int):
@@ -48,6 +48,9 @@ def pruned_top_n(rows: DataFrame, key: str, n: int, size: str, slide: str, group
     omitted).
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us == slide_us:  # windows that do not overlap share nothing to prune by
+        counts = sliding_counts(rows, key, size, slide, ts=ts).withColumnRenamed("views", count_name)
+        return top_n_per_window(counts, key, n, count_name=count_name, key_descending=key_descending)
     us = F.unix_micros(F.col(ts))
     panes = (rows.groupBy(F.col(key), _floor(us, slide_us).alias("_pane"))
              .agg(F.count(F.lit(1)).alias("_n")))

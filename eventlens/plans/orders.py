@@ -20,7 +20,9 @@ def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     over the five projected columns: a hash aggregate whose shuffle every
     branch of a counter plan reuses, so the JSON is decoded once.
     """
-    changes = decode(live_changes(spark, tables_dir, ("order_changes",)))
+    # The topic is tested before decoding, so that other tables' JSON is never parsed.
+    envelopes = live_changes(spark, tables_dir, ("order_changes",)).where(F.col("topic").endswith(".shop.order_items"))
+    changes = decode(envelopes)
     items = ops.filter_tables(changes, "shop.order_items")
     return enrich.order_facts(items).distinct()
 

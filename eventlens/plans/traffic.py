@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import reports, traffic
-from eventlens.operators.approx import approx_top_n_per_window
 from eventlens.operators.topn import pruned_top_n
 from eventlens.sources import ingest_access_log, ingest_behavior_log, read_raw_table
 
@@ -97,7 +96,11 @@ def approx_unique_visitors(spark: SparkSession, tables_dir: str, size: str = "1
 
 
 def approx_hot_urls(spark: SparkSession, tables_dir: str, n: int = 5, size: str = "10 minutes",
-                    slide: str = "5 seconds", capacity: int = 64) -> DataFrame:
-    """Estimated top ``n`` URLs per sliding window from bounded per-window summaries."""
-    return approx_top_n_per_window(url_hits(spark, tables_dir), "url", n, size, slide,
-                                   capacity=capacity)
+                    slide: str = "5 seconds") -> DataFrame:
+    """Top ``n`` URLs per sliding window with estimated views.
+
+    URLs are pruned by bounds on their counts, never by a fixed capacity, so a
+    URL cannot be lost and the estimates of the remaining ones have no error.
+    """
+    ranked = pruned_top_n(url_hits(spark, tables_dir), "url", n, size, slide, count_name="views_estimate")
+    return ranked.withColumn("views_estimate", F.col("views_estimate").cast("double"))

@@ -32,9 +32,11 @@ def live_envelopes(*feeds: DataFrame) -> DataFrame:
 def unique_envelopes(*feeds: DataFrame) -> DataFrame:
     """Union of feeds without tombstones, one envelope per (topic, seq).
 
-    Rows of one table that share a ``seq`` are redelivered copies.
+    Equal envelopes of one table and ``seq`` are redelivered copies. Snapshot
+    rows have no ``seq``, or share the one of the log position they were read
+    at, and are told apart by their content.
     """
-    return live_envelopes(*feeds).dropDuplicates(["topic", "seq"])
+    return live_envelopes(*feeds).dropDuplicates(ENVELOPE_COLUMNS)
 
 
 def read_change_feed(*feeds: DataFrame, startup: str = "initial", start: int = 0) -> DataFrame:
@@ -117,12 +119,12 @@ def decode_change_feed(envelopes: DataFrame, on_error: str = "quarantine",
                        unique: bool = False) -> DataFrame:
     """Typed change rows of the well-formed envelopes (see parse_change_envelopes).
 
-    With ``unique``, redelivered copies (same topic and seq) are dropped
+    With ``unique``, redelivered copies (equal in topic, seq and content) are dropped
     after decoding: copies decode alike, and deduplicating the decoded rows
     lets every consumer of the result share one shuffle instead of decoding
     the JSON again behind it.
     """
     rows = accepted(parse_change_envelopes(envelopes), CHANGE_COLUMNS + ["topic"], on_error)
     if unique:
-        rows = rows.dropDuplicates(["topic", "seq"])
+        rows = rows.dropDuplicates(["topic", "seq", "op", "ts_ms", "after_json"])
     return rows.select(*CHANGE_COLUMNS)

@@ -14,12 +14,18 @@ from eventlens.session import checkpoint_root
 
 def table_stream(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>*.parquet``) landing in ``source_dir``.
+    """Stream the files of table ``name`` landing in ``source_dir``.
 
-    Files are taken in arrival order; ``max_files_per_trigger`` bounds how
+    These are the files of the folder ``<name>.parquet``, as Spark writes large
+    tables, or else ``<name>.parquet`` and ``<name>-*.parquet``. Files are taken in arrival order; ``max_files_per_trigger`` bounds how
     many one micro-batch reads.
     """
-    pattern = f"{name}*.parquet"
+    folder = f"{source_dir}/{name}.parquet"
+    fs, path = _fs(spark, folder)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        source_dir, pattern = folder, "*.parquet"
+    else:
+        pattern = f"{{{name},{name}-*}}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", "false"))

@@ -19,9 +19,9 @@ def _lines(spark, lines):
 
 
 def test_sample_words(spark):
-    lines = spark.createDataFrame([("aaa bb cc",), ("ss aa",), ("cc aa",), ("cd",)], "line string")
+    lines = spark.createDataFrame([("red fish blue fish",), ("one fish",), ("Red one",)], "line string")
     got = {r.word: r.n for r in text.word_count(lines).collect()}
-    assert got == {"aa": 2, "cc": 2, "aaa": 1, "bb": 1, "cd": 1, "ss": 1}
+    assert got == {"fish": 3, "one": 2, "red": 1, "Red": 1, "blue": 1}
 
 
 def test_word_edge_lines(spark):
@@ -77,12 +77,13 @@ def test_sample_access_log(spark):
     assert at(1704067210) == [("/b", 2), ("/a", 1)]
 
 
+# Made-up visits: one that goes on after four seconds, one that ends, one that goes on too late.
 PAGES = [
-    '{"common":{"mid":"101"},"page":{"page_id":"home"},"ts":10000}',
-    '{"common":{"mid":"103"},"page":{"page_id":"home","last_page_id":"aaa"},"ts":11000}',
-    '{"common":{"mid":"102"},"page":{"page_id":"home"},"ts":12000}',
-    '{"common":{"mid":"102"},"page":{"page_id":"good_list","last_page_id":"home"},"ts":15000}',
-    '{"common":{"mid":"102"},"page":{"page_id":"good_list","last_page_id":"detail"},"ts":30000}',
+    '{"common":{"mid":"phone"},"page":{"page_id":"search"},"ts":500}',
+    '{"common":{"mid":"phone"},"page":{"page_id":"basket","last_page_id":"search"},"ts":4500}',
+    '{"common":{"mid":"tablet"},"page":{"page_id":"offer"},"ts":7000}',
+    '{"common":{"mid":"laptop"},"page":{"page_id":"offer"},"ts":9000}',
+    '{"common":{"mid":"laptop"},"page":{"page_id":"terms","last_page_id":"offer"},"ts":52000}',
 ]
 
 
@@ -92,8 +93,8 @@ def _pages(spark, payloads):
 
 def test_sample_pages(spark):
     outcomes = {r.mid: r.outcome for r in patterns.entry_outcomes(_pages(spark, PAGES)).collect()}
-    assert outcomes == {"101": "timeout", "102": "continued"}
-    assert [r.mid for r in patterns.bounces(_pages(spark, PAGES)).collect()] == ["101"]
+    assert outcomes == {"phone": "continued", "tablet": "timeout", "laptop": "timeout"}
+    assert {r.mid for r in patterns.bounces(_pages(spark, PAGES)).collect()} == {"tablet", "laptop"}
 
 
 def test_page_edge_cases(spark):
@@ -280,3 +281,53 @@ def test_report_text_is_utc_in_any_session_zone(spark):
         assert df.select(visitor_line()).first()[0] == "window end 2024-03-04 00:00:00: 3 unique visitors"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_with_a_fraction_are_not_integers(spark):
+    payloads = ['{"common":{"mid":"a"},"page":{"page_id":"home"},"ts":5.0}',
+                '{"common":{"mid":"b"},"page":{"page_id":"home"},"ts":5}',
+                '{"common":{"mid":"c"},"page":{"page_id":"home"},"ts":"5"}']
+    assert {r.mid for r in _pages(spark, payloads).collect()} == {"b", "c"}
+
+
+def test_snapshot_rows_without_a_position_are_all_kept(spark):
+    from eventlens.sources.changes import read_change_feed, snapshot_envelopes
+    users = spark.createDataFrame([(1, "ann"), (2, "bo"), (3, "cy")], "user_id long, nick string")
+    snapshot = snapshot_envelopes(users, "x.shop.users", ["user_id"], ts_ms=1)
+    assert read_change_feed(snapshot).count() == 3
+    assert decode_change_feed(read_change_feed(snapshot), unique=True).count() == 3
+
+
+def test_approximate_ranking_keeps_a_url_that_is_never_the_largest_of_its_moment(spark, scratch_dir):
+    from eventlens.plans import traffic as jobs
+    # Made-up hits: 70 URLs each five seconds; "steady" comes every time, the others once but twice.
+    lines = [f"192.0.2.1 - - 01/01/2024:00:{s // 60:02d}:{s % 60:02d} +0000 GET /{url}"
+             for s in range(0, 300, 5) for url in ["steady"] + [f"a{s}-{i}" for i in range(70)] * 2]
+    _lines(spark, lines).write.parquet(f"{scratch_dir}/access_log.parquet")
+    top = jobs.approx_hot_urls(spark, scratch_dir).where("rank = 1")
+    assert top.agg(F.max("views_estimate")).first()[0] == 60
+
+
+def test_hot_keys_of_windows_that_do_not_overlap(spark):
+    from eventlens.operators.topn import pruned_top_n
+    rows = spark.createDataFrame([(k, s) for s, k in [(1, "a"), (2, "a"), (3, "b"), (70, "b")]], "k string, s long")
+    rows = rows.select("k", F.timestamp_seconds("s").alias("ts"))
+    got = pruned_top_n(rows, "k", 1, "1 minute", "1 minute").orderBy("window_end").collect()
+    assert [(r["k"], r["views"]) for r in got] == [("a", 2), ("b", 1)]
+
+
+def test_stream_of_a_table_stored_as_a_folder(spark, scratch_dir):
+    from eventlens.streaming.runner import StreamDirs, run_until_done, table_stream
+    _lines(spark, ["a", "b", "c"]).repartition(3).write.parquet(f"{scratch_dir}/log.parquet")
+    _lines(spark, ["other"]).write.parquet(f"{scratch_dir}/log_old.parquet")
+    dirs, seen = StreamDirs.fresh(spark, "folder-test"), []
+
+    def run():
+        run_until_done(table_stream(spark, scratch_dir, "log"),
+                       lambda df, _: seen.extend(r["line"] for r in df.collect()), dirs.checkpoint)
+
+    run()
+    assert sorted(seen) == ["a", "b", "c"]
+    _lines(spark, ["d"]).write.mode("append").parquet(f"{scratch_dir}/log.parquet")
+    run()
+    assert sorted(seen) == ["a", "b", "c", "d"]
