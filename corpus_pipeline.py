@@ -20,9 +20,9 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in which no language holds half of the letters."""
+    """Drop documents whose language cannot be determined, as they hold no letters."""
     found = language.identify(docs, language.learn_profiles(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)))
+    return _keep(docs, found.where(F.col("lang_pred") != language.UNDETERMINED))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

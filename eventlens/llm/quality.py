@@ -131,7 +131,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 6000)
                  batch.column("label")], ["grams", "label"])
 
     sample = labelled_sample(documents, labels, "quality", max_rows).select(text_or_empty().alias("text"), "label")
-    rows = sample.mapInArrow(extract, "grams binary, label int").orderBy("grams", "label").collect()
+    # Sorted, since the fit depends on the order of its rows.
+    rows = sorted(sample.mapInArrow(extract, "grams binary, label int").collect())
     return fit([np.frombuffer(r["grams"], np.int32) for r in rows], np.array([r["label"] > 0 for r in rows], bool))
 
 
