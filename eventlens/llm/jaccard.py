@@ -185,7 +185,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int = 150_000) -> DataFrame:
+def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Documents link when their sets share at least ``percent`` of their union.
