@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
@@ -208,11 +208,14 @@ def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int =
     members = stored(members.where("meets").join(possible, "set_id").select("shingle", "set_id"), "members")
     pivots = stored(members.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                     .where("pivot != last").select("shingle", "pivot"), "pivots")
-    regions = stored(members.join(pivots, "shingle").select("pivot", "set_id").distinct(), "regions")
-
     first = sizes.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
     first = stored(first, "distinct-sets")
+    # Similar sets are of similar size: one whose neighbours in size are too far off has no partner here.
+    by_size, n = Window.partitionBy("pivot").orderBy("n_shingles"), F.col("n_shingles")
+    fits = ((F.lag(n).over(by_size) * 100 >= n * percent) | (n * 100 >= F.lead(n).over(by_size) * percent))
+    regions = stored(members.join(pivots, "shingle").select("pivot", "set_id").distinct().join(first, "set_id")
+                     .select("pivot", "set_id", fits.alias("fits")).where("fits").drop("fits"), "regions")
     needed = stored(regions.select("set_id").distinct().join(first, "set_id"), "compared-sets")
     blocks = stored(regions.join(needed, "set_id").groupBy("pivot").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).alias("parts")), "region-blocks")
