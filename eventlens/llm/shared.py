@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
@@ -29,11 +31,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps reuse the rows without computing them again, and a lost
     executor costs only its running tasks. The files stay until the shared
-    folder is cleared, since results may still be read from them.
+    folder is cleared, since results may still be read from them. The shuffles
+    behind the rows are of no more use then, and their files are removed at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(column: str = "text") -> Column:
