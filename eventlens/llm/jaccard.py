@@ -5,7 +5,9 @@ distances to a few global pivots tell nothing. So pivots are found first: two
 similar sets must share one of their rarest shingles, and of the sets that hold
 such a shingle one becomes its pivot. A set belongs to the region of every pivot
 it meets this way, so each similar pair shares a region. Large regions are cut
-into blocks, and all pairs of blocks are joined. In a block, pivots are taken
+into blocks, and all pairs of blocks are joined: first on small bit signatures,
+which prove that most members have no partner there, then on the whole sets of
+the members that are left. In a block, pivots are taken
 until their balls cover it; by the triangle inequality only the windows between
 two balls can still hold links between them.
 """
@@ -81,6 +83,39 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_mixed((_mixed(shingles.view(np.uint64) + places)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle's lowest hash bits, in 4 to 8 bits a shingle (64 at least)."""
+    width = max(64, 4 << (len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[shingles & (width - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_have_partner(sizes: np.ndarray, signatures: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a block may be similar to another one there; it misses none.
+
+    A bit that only one of two signatures has comes from a shingle that the other
+    set lacks, which bounds what they share. Similar sets have signatures of equal
+    width, or one is twice as wide; that one is folded.
+    """
+    widths = np.array([len(s) for s in signatures])
+    found = np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        level = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(signatures[k], np.uint64).reshape(-1, width // 8))
+                         for k in level])
+        n, ones = sizes[level], np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        for row, k in enumerate(level):
+            if not found[k]:
+                both = np.bitwise_count(bits & bits[row]).sum(axis=1, dtype=np.int64)
+                shared = np.minimum(n[row] - ones[row], n - ones) + both
+                near = 100 * shared >= percent * (n + n[row] - shared)
+                near[row] = False
+                found[level[near]] = True
+                found[k] = near.any()
+    return found
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", text_or_empty().alias("text"))
 
@@ -111,7 +146,7 @@ def rarest_shingles(documents: DataFrame, frequent: np.ndarray, percent: int, ex
     so they meet among the first ``meeting`` shingles, one more than the rest. By
     the same count they share ``needed`` of all shingles given here, which are
     ``extra`` percent of n more; a set that shares fewer has no similar one.
-    Frequent shingles come last in the order, the others go by hash. A set
+    Each set's ``signature`` is given as well. Frequent shingles come last in the order, the others go by hash. A set
     repeated within a batch is given once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +161,48 @@ def rarest_shingles(documents: DataFrame, frequent: np.ndarray, percent: int, ex
                 needed.append(1 + extra * percent * len(s) // 10_000)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sets), pa.int64()), pa.array(meeting, pa.int32()), pa.array(needed, pa.int32()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["set_id", "meeting", "needed", "shingles"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array([signature(s) for s in sets.values()], pa.binary())],
+                ["set_id", "meeting", "needed", "shingles", "signature"])
+
+    return _texts(documents).mapInArrow(
+        run, "set_id long, meeting int, needed int, shingles array<long>, signature binary")
 
-    return _texts(documents).mapInArrow(run, "set_id long, meeting int, needed int, shingles array<long>")
+
+def block_pairs(regions: DataFrame, block_shingles: int) -> DataFrame:
+    """``pivot``, ``set_id``, ``i``, ``j``: each member in every pair of its region's blocks that holds its own.
+
+    Blocks hold about ``block_shingles`` shingles, so a large region becomes many small tasks.
+    """
+    blocks = stored(regions.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts")),
+                    "region-blocks")
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    return (regions.join(blocks, "pivot").select("pivot", "set_id", part.alias("part"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+        .select("pivot", "set_id", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+
+
+def with_possible_partner(regions: DataFrame, signatures: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The members of ``regions`` that may be similar to another member of the region."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pivots, kept = [], []
+            for pivot, sets in zip(batch.column("pivot").to_pylist(), batch.column("sets")):
+                ids, sizes, bits = (sets.values.field(k) for k in range(3))
+                near = may_have_partner(sizes.to_numpy(), bits.to_pylist(), percent)
+                kept.append(ids.to_numpy()[near])
+                pivots.append(np.full(len(kept[-1]), pivot, np.int64))
+            none = [np.zeros(0, np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x + none)) for x in (pivots, kept)],
+                                             ["pivot", "set_id"])
+
+    compared = regions.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
+    compared = (signatures.join(compared, "set_id").groupBy("set_id")
+                .agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    blocks = (block_pairs(regions, block_shingles).join(compared, "set_id").groupBy("pivot", "i", "j")
+              .agg(F.collect_list(F.struct("set_id", "n_shingles", "signature")).alias("sets"))
+              .where(F.size("sets") > 1).select("pivot", "sets"))
+    near = blocks.mapInArrow(run, "pivot long, set_id long").distinct()
+    return regions.join(near, ["pivot", "set_id"], "left_semi")
 
 
 def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -199,8 +273,8 @@ def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int =
                 .agg(F.sum("x.times").alias("n")).where(F.col("n") > max(20, total // 1000)))
     frequent = np.sort(np.array([r["often"] for r in frequent.collect()], np.int64))
 
-    rare = stored(rarest_shingles(documents, frequent, percent), "rarest-shingles")
-    rare = rare.select("set_id", "meeting", "needed", F.posexplode("shingles").alias("place", "shingle"))
+    found = stored(rarest_shingles(documents, frequent, percent), "rarest-shingles")
+    rare = found.select("set_id", "meeting", "needed", F.posexplode("shingles").alias("place", "shingle"))
     shared = stored(rare.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
     members = stored(rare.select("set_id", "needed", (F.col("place") < F.col("meeting")).alias("meets"), "shingle")
                      .join(shared, "shingle"), "members")
@@ -215,14 +289,11 @@ def group_similar(documents: DataFrame, percent: int = 80, block_shingles: int =
     by_size, n = Window.partitionBy("pivot").orderBy("n_shingles"), F.col("n_shingles")
     fits = ((F.lag(n).over(by_size) * 100 >= n * percent) | (n * 100 >= F.lead(n).over(by_size) * percent))
     regions = stored(members.join(pivots, "shingle").select("pivot", "set_id").distinct().join(first, "set_id")
-                     .select("pivot", "set_id", fits.alias("fits")).where("fits").drop("fits"), "regions")
+                     .select("pivot", "set_id", "n_shingles", fits.alias("fits")).where("fits").drop("fits"), "regions")
+    regions = stored(with_possible_partner(regions, found.select("set_id", "signature"), percent, block_shingles),
+                     "near-regions")
     needed = stored(regions.select("set_id").distinct().join(first, "set_id"), "compared-sets")
-    blocks = stored(regions.join(needed, "set_id").groupBy("pivot").agg(
-        F.ceil(F.sum("n_shingles") / block_shingles).alias("parts")), "region-blocks")
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    pairs = (regions.join(blocks, "pivot").select("pivot", "set_id", part.alias("part"), F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-        .select("pivot", "set_id", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+    pairs = block_pairs(regions, block_shingles)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
