@@ -255,3 +255,19 @@ def test_pipeline_keeps_one_of_each_clean_document(spark, tmp_path_factory):
     spark.createDataFrame([(5, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.collect()} == set(range(2, 22))
+
+
+def test_signatures_miss_no_similar_sets():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 5, 16, 17, 60, 64, 65, 300):
+        own = np.unique(rng.integers(-2**62, 2**62, size))
+        # Sets with a few members exchanged or added lie on both sides of the threshold.
+        sets += [own] + [np.unique(np.concatenate([own[size * cut // 100:], rng.integers(-2**62, 2**62, size * more // 100)]))
+                         for cut, more in ((5, 5), (10, 10), (12, 12), (20, 0), (0, 25), (0, 26), (50, 50)) if size > 1]
+    similar = np.array([any(100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+                            for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)])
+    found = jaccard.may_have_partner(np.array([len(s) for s in sets]), [jaccard.signature(s) for s in sets], 80)
+    assert similar.any() and not (similar & ~found).any()
+    strangers = [np.unique(rng.integers(-2**62, 2**62, 500)) for _ in range(20)]
+    assert not jaccard.may_have_partner(np.array([500] * 20), [jaccard.signature(s) for s in strangers], 80).any()
