@@ -64,6 +64,11 @@ STREAMS = {
     "order_leaderboard_changelog": ("eventlens.streaming.orders", "rename_following_board"),
     "login_failure_alerts": ("eventlens.streaming.patterns", "failure_alerts"),
     "bounce_alerts": ("eventlens.streaming.patterns", "detect_bounces"),
+    "ordered_logins": ("eventlens.streaming.patterns", "release_logins"),
+    "hot_items": ("eventlens.streaming.windows", "rank_items"),
+    "hot_urls": ("eventlens.streaming.windows", "rank_urls"),
+    "unique_visitors": ("eventlens.streaming.windows", "count_visitors"),
+    "unique_visitors_early": ("eventlens.streaming.windows", "count_visitors_early"),
 }
 
 

@@ -89,17 +89,16 @@ def live_order_counters_stream(spark: SparkSession, tables_dir: str) -> DataFram
 CHANGE_SCHEMA = schemas.CHANGE
 FACT_SCHEMA = schemas.FACT
 BOARD_SCHEMA = schemas.BOARD
-MARK_SCHEMA = schemas.BOARD_MARK
 
 
 def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDirs,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily order board labelled by end-of-day product names, from both feeds as streams.
 
-    Facts and product changes are kept in stores partitioned by day; each
-    batch recomputes the board from the earliest day its facts or product
-    changes can affect, so the result does not depend on which batch a
-    change arrives in.  Returns the final board (day, product_name, orders).
+    Facts and product changes are kept per batch; each batch recomputes the
+    board from the earliest day its facts or product changes can affect, so
+    the result does not depend on which batch a change arrives in.  Returns
+    the final board (day, product_name, orders).
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -114,23 +113,19 @@ def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDir
         decoded.unpersist()
         if from_day is None:
             write_batch(spark.createDataFrame([], BOARD_SCHEMA), dirs.output("board"), batch_id)
-            write_batch(spark.createDataFrame([], MARK_SCHEMA), dirs.output("marks"), batch_id)
             return
         all_facts = read_batches(spark, dirs.state("facts"), FACT_SCHEMA).where(F.col("day") >= F.lit(from_day))
         history = enrich.name_history(read_batches(spark, dirs.state("products"), CHANGE_SCHEMA))
         labelled = enrich.end_of_day_labels(all_facts.select(*FACT_SCHEMA.names), history)
         board = counters.final_counts(labelled, ["day", "product_name"])
         write_batch(board.select(*BOARD_SCHEMA.names), dirs.output("board"), batch_id)
-        write_batch(spark.createDataFrame([(from_day,)], MARK_SCHEMA), dirs.output("marks"), batch_id)
 
     stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
     batch = StructField("batch", LongType())
     boards = spark.read.schema(StructType(BOARD_SCHEMA.fields + [batch])).parquet(dirs.output("board"))
-    marks = spark.read.schema(StructType(MARK_SCHEMA.fields + [batch])).parquet(dirs.output("marks"))
-    days = boards.select("day").distinct()
-    latest = (days.join(marks, F.col("from_day") <= F.col("day")).groupBy("day")
-              .agg(F.max("batch").alias("batch")))
+    # A batch writes every day that it recomputes, so a day's last batch holds its final counts.
+    latest = boards.groupBy("day").agg(F.max("batch").alias("batch"))
     return boards.join(latest, ["day", "batch"]).select(*BOARD_SCHEMA.names)
 
 

@@ -184,11 +184,17 @@ class WatermarkedWindows:
         return latest_state(self.spark, self.dirs.state("open"), self.open_schema)
 
     def result(self) -> DataFrame:
-        """Every window, closed during the stream or by the end of the input."""
+        """Every window, closed during the stream or by the end of the input.
+
+        The report blocks of windows that the end of the input closes are written
+        to ``closing_reports``; a later run replaces them, as it may add to those windows.
+        """
         if self.rank is not None:
-            ranked_schema = self.rank(self._finish(self.pending())).schema
-            emitted = read_batches(self.spark, self.dirs.output("ranked"), ranked_schema)
-            return emitted.select(*ranked_schema.names).unionByName(self.rank(self._finish(self.pending())))
+            closing = self.rank(self._finish(self.pending()))
+            (window_reports(closing, ranked_line(self.key)).write.mode("overwrite")
+             .parquet(self.dirs.output("closing_reports")))
+            emitted = read_batches(self.spark, self.dirs.output("ranked"), closing.schema)
+            return emitted.select(*closing.columns).unionByName(closing)
         closed = read_batches(self.spark, self.dirs.output("closed"), self.open_schema)
         return self._finish(closed.select(*self.open_schema.names).unionByName(self.pending()))
 
@@ -258,25 +264,46 @@ def watermarked_url_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_windows(spark, tables_dir, "access_log", job)
 
 
+def rank_items(spark: SparkSession, source_dir: str, dirs: StreamDirs, n: int = 3,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Top ``n`` items per window of the behaviour log, with their report blocks."""
+    return run_windows(spark, source_dir, "behavior_log", item_views_job(spark, dirs, n=n), max_files_per_trigger)
+
+
+def rank_urls(spark: SparkSession, source_dir: str, dirs: StreamDirs, n: int = 5,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Top ``n`` URLs per window of the access log, with their report blocks."""
+    return run_windows(spark, source_dir, "access_log", url_hits_job(spark, dirs, n=n), max_files_per_trigger)
+
+
+def count_visitors(spark: SparkSession, source_dir: str, dirs: StreamDirs,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct page-view users per hour of the behaviour log."""
+    return run_windows(spark, source_dir, "behavior_log", visitors_job(spark, dirs), max_files_per_trigger)
+
+
+def count_visitors_early(spark: SparkSession, source_dir: str, dirs: StreamDirs, every: str = "5 minutes",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cumulative distinct page-view users of each hour at every ``every`` tick."""
+    return run_windows(spark, source_dir, "behavior_log", early_visitors_job(spark, dirs, every=every),
+                       max_files_per_trigger)
+
+
 def hot_items_stream(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` items per window, emitted as each window closes."""
-    job = item_views_job(spark, StreamDirs.fresh(spark, "hot-items"), n=n)
-    return run_windows(spark, tables_dir, "behavior_log", job)
+    return rank_items(spark, tables_dir, StreamDirs.fresh(spark, "hot-items"), n)
 
 
 def hot_urls_stream(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` URLs per window, emitted as each window closes."""
-    job = url_hits_job(spark, StreamDirs.fresh(spark, "hot-urls"), n=n)
-    return run_windows(spark, tables_dir, "access_log", job)
+    return rank_urls(spark, tables_dir, StreamDirs.fresh(spark, "hot-urls"), n)
 
 
 def unique_visitors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct page-view users of the behaviour-log table read as a stream."""
-    job = visitors_job(spark, StreamDirs.fresh(spark, "visitors"))
-    return run_windows(spark, tables_dir, "behavior_log", job)
+    return count_visitors(spark, tables_dir, StreamDirs.fresh(spark, "visitors"))
 
 
 def unique_visitors_early_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative hourly visitors every five minutes from the behaviour-log stream."""
-    job = early_visitors_job(spark, StreamDirs.fresh(spark, "early-visitors"))
-    return run_windows(spark, tables_dir, "behavior_log", job)
+    return count_visitors_early(spark, tables_dir, StreamDirs.fresh(spark, "early-visitors"))

@@ -198,7 +198,8 @@ def test_ranking_stream_writes_report_blocks(spark, sf001, scratch_dir, dirs):
     release(files)
     ranked = windows.run_windows(spark, source, "behavior_log", windows.item_views_job(spark, dirs, n=3), 1)
     reports = spark.read.parquet(dirs.output("reports"))
-    closed = ranked.select("window_end").distinct().count()
-    assert 0 < reports.count() <= closed
+    closing = spark.read.parquet(dirs.output("closing_reports"))
+    assert reports.count() > 0 and closing.count() > 0
+    assert reports.count() + closing.count() == ranked.select("window_end").distinct().count()
     sample = reports.first()["report"].split("\n")
     assert sample[0].startswith("==== window end:") and sample[1].startswith("No.1: item_id=")
