@@ -124,7 +124,9 @@ def measure(documents: DataFrame) -> DataFrame:
     """Each document's set: its size, its number, and shingles seen repeatedly in the same batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=8_000_000):
-            sets = shingle_sets(batch.column("text").to_pylist())
+            # Hashing takes many times a text's size for a moment, so it goes by smaller slices.
+            sets = [s for part in slices(iter([batch]), max_bytes=1_000_000)
+                    for s in shingle_sets(part.column("text").to_pylist())]
             found = list({s.tobytes(): s for s in sets}.values())
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             often = counts > 1
