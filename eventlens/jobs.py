@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from eventlens.plans import changes, orders, patterns, sync, text, traffic
+from eventlens.plans import catalog, changes, orders, patterns, sync, text, traffic
 
 
 @dataclass(frozen=True)
@@ -92,4 +92,14 @@ JOBS: dict[str, Job] = {
     "apply_strings": Job(orders.apply_strings, ("order_changes", "kv_export"), "final day-total key"),
     "apply_scores": Job(orders.apply_scores, ("order_changes", "kv_export"), "final product board"),
     "apply_expiry": Job(orders.apply_expiry, FEEDS, "product board key at an instant, with expiry"),
+    "visits": Job(patterns.visits, ("page_events",), "page views grouped into visits", PAGES),
+    "purchase_funnel": Job(traffic.purchase_funnel, ("behavior_log",), "viewed, kept and bought items per category",
+                           BEHAVIOR),
+    "product_history": Job(catalog.product_history, ("product_changes",), "product versions and when they were valid"),
+    "kv_store_audit": Job(catalog.kv_store_audit, ("kv_export", "product_changes"),
+                          "product fields the key-value store lacks, holds outdated or should not hold"),
+    "category_leaderboard": Job(catalog.category_leaderboard, FEEDS, "top product categories per day"),
+    "bought_together": Job(catalog.bought_together, ("order_changes",), "products most often in the same orders"),
+    "copy_users": Job(catalog.copy_users, ("users_export", "user_changes"),
+                      "users table from its export and log; --set copied=DIR goes on from an earlier result"),
 }

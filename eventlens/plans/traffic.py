@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventlens.operators import reports, traffic
+from eventlens.operators import funnel, reports, traffic
 from eventlens.operators.topn import pruned_top_n
 from eventlens.sources import ingest_access_log, ingest_behavior_log, read_raw_table
 
@@ -104,3 +104,8 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str, n: int = 5, size: str
     """
     ranked = pruned_top_n(url_hits(spark, tables_dir), "url", n, size, slide, count_name="views_estimate")
     return ranked.withColumn("views_estimate", F.col("views_estimate").cast("double"))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how many viewed items the same user then sets aside and buys."""
+    return funnel.purchase_funnel(behavior_events(spark, tables_dir))
