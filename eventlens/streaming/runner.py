@@ -119,7 +119,8 @@ def latest_state(spark: SparkSession, base: str, schema: StructType) -> DataFram
 
 
 def run_until_done(stream: DataFrame, process: Callable[[DataFrame, int], None],
-                   checkpoint: str, name: str | None = None, every: str | None = None) -> int:
+                   checkpoint: str, name: str | None = None, every: str | None = None,
+                   output_mode: str = "append") -> int:
     """Run ``process`` on every micro-batch, then return the last batch id (-1 if none).
 
     Without ``every`` the query processes the data available now and stops;
@@ -133,7 +134,8 @@ def run_until_done(stream: DataFrame, process: Callable[[DataFrame, int], None],
         process(df, batch_id)
         seen.append(batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from eventlens.plans import changes, text, traffic
@@ -203,3 +206,20 @@ def test_ranking_stream_writes_report_blocks(spark, sf001, scratch_dir, dirs):
     assert reports.count() + closing.count() == ranked.select("window_end").distinct().count()
     sample = reports.first()["report"].split("\n")
     assert sample[0].startswith("==== window end:") and sample[1].startswith("No.1: item_id=")
+
+
+def test_login_id_repeated_in_a_later_batch_counts_once(spark, scratch_dir):
+    from eventlens.streaming import patterns as sp
+    source = tempfile.mkdtemp(prefix="src-", dir=scratch_dir)
+    # Made-up attempts: the first id comes again in the second file, with a newer time.
+    files = [[(1, 1000), (2, 2000)], [(1, 5000), (3, 6000), (3, 7000)]]
+    offset = 0
+    for part, attempts in enumerate(files):
+        payloads = [json.dumps({"loginId": i, "loginTime": t, "loginStatus": 1, "userName": "ann"}) for i, t in attempts]
+        offsets = list(range(offset, offset + len(attempts)))
+        offset += len(attempts)
+        pq.write_table(pa.table({"log_offset": offsets, "payload": payloads}),
+                       f"{source}/login_events-{part}.parquet.tmp")
+    release([f"{source}/login_events-{part}.parquet" for part in range(len(files))])
+    got = sp.release_logins(spark, source, StreamDirs(f"{scratch_dir}/repeats"), 1)
+    assert sorted((r["login_id"], r["ts"].second) for r in got.collect()) == [(1, 1), (2, 2), (3, 6)]
