@@ -11,16 +11,19 @@ labelled texts.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import id_remainder, labelled_sample, slices, table, text_or_empty
+from eventlens.llm.shared import id_remainder, labelled_sample, slices, stored, table, text_or_empty
 
 # Words the grammar knows, in English, German, French and Spanish.
 THREATS = frozenset("""kill hurt destroy beat stab shoot töten umbringen verletzen schlagen tuer tuerai frapper
@@ -32,6 +35,7 @@ REPORTS = frozenset("""said says wrote quoted called claimed sagte sagt schrieb
 
 find_words = regex.compile(r"[\p{L}\p{N}_]+(?:'\p{L}+)?").findall
 split_clauses = regex.compile(r"[.!?;:\n]+").split
+PASSAGE = 5  # words that two texts share when one copies the other
 
 
 @dataclass(frozen=True)
@@ -92,10 +96,71 @@ def _logistic(x: float) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
+def passages(words: list[str], label: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the whole text and of a quarter of its five-word passages, and where these start.
+
+    The passages' own hashes choose them, so copies of a text choose the same ones
+    and an edit changes only those around it.
+    """
+    whole = np.frombuffer(blake2b(" ".join(words).encode(), digest_size=8).digest(), np.uint64)
+    codes = np.array([zlib.crc32(word.encode()) for word in words], np.uint64)
+    hashes = np.zeros(max(0, len(words) - PASSAGE + 1), np.uint64)
+    for k in range(PASSAGE if len(hashes) else 0):
+        hashes = (hashes ^ codes[k: k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    starts = np.flatnonzero(hashes >> np.uint64(62) == 0)
+    return (np.append(whole, hashes[starts]) ^ np.uint64(label)).view(np.int64), starts
+
+
+@dataclass(frozen=True)
+class Copies:
+    """Passages that several texts of one label hold, in order, and the first row that holds each."""
+    passages: np.ndarray
+    owners: np.ndarray
+
+    def new_words(self, words: list[str], label: int, row: int) -> set[str] | None:
+        """Words outside passages copied from an earlier row; None if most of the text is copied."""
+        if not len(self.passages):
+            return set(words)
+        hashes, starts = passages(words, label)
+        at = np.minimum(np.searchsorted(self.passages, hashes), len(self.passages) - 1)
+        copied = (self.passages[at] == hashes) & (self.owners[at] != row)
+        if copied[0] or 2 * copied[1:].sum() > len(starts):
+            return None
+        kept, end = list(words), 0
+        for start, drop in zip(starts, copied[1:]):
+            if drop:  # from the last copied passage on, if none of the text's own lies between
+                first = end or start
+                end = start + PASSAGE
+                kept[first:end] = [""] * (end - first)
+            else:
+                end = 0
+        return set(kept) - {""}
+
+
+def find_copies(sample: DataFrame) -> Copies:
+    """Passages that occur in more than one ``row`` of the same ``label``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes = [np.unique(passages(words, label)[0]) for words, label in zip(
+                (find_words(t.lower()) for t in batch.column("text").to_pylist()), batch.column("label").to_pylist())]
+            rows = np.repeat(batch.column("row").to_numpy(), [len(h) for h in hashes])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(rows)], ["passage", "row"])
+
+    shared = (sample.mapInArrow(cut, "passage long, row long").groupBy("passage")
+              .agg(F.min("row").alias("owner"), F.count("*").alias("n")).where("n > 1")
+              .select("passage", "owner").toArrow())
+    found, owners = (shared.column(c).to_numpy() for c in ("passage", "owner"))
+    order = np.argsort(found)
+    return Copies(found[order], owners[order])
+
+
 def learn_grammar(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, certainty: float = 3.0) -> Grammar:
     """Insults are the words that stand in toxic texts more often than chance allows.
 
-    At most about ``max_rows`` labelled texts are used. A word's evidence must
+    At most about ``max_rows`` labelled texts are used. Copies are no further
+    evidence: of a passage that several texts hold, only the first counts, and a
+    text that is mostly copied does not count. A word's evidence must
     exceed the logarithm of the number of words tested by ``certainty``, so that
     rare words of a large vocabulary do not get in by luck. Without toxic texts no
     word is an insult.
@@ -103,14 +168,19 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, max_rows: int = 20_00
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
         for batch in slices(batches):
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                seen[int(label > 0)].update({*find_words(text.lower()), ""})  # "" counts the texts
+            for text, label, row in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "row"))):
+                words = copies.new_words(find_words(text.lower()), label, row)
+                if words is not None:
+                    seen[label].update({*words, ""})  # "" counts the texts
         words = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.string()), *(pa.array([seen[k][w] for w in words], pa.int64()) for k in (1, 0))],
             ["word", "toxic", "clean"])
 
-    sample = labelled_sample(documents, labels, "toxic", max_rows).select(text_or_empty().alias("text"), "label")
+    sample = stored(labelled_sample(documents, labels, "toxic", max_rows).select(
+        text_or_empty().alias("text"), (F.col("label") > 0).cast("int").alias("label"),
+        F.monotonically_increasing_id().alias("row")), "toxicity-sample")
+    copies = find_copies(sample)
     counts = (sample.mapInArrow(count, "word string, toxic long, clean long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).persist()
     total = counts.where("word = ''").first()

@@ -229,6 +229,18 @@ def test_toxic_clauses_depend_on_their_context():
     assert grammar.score("")[0] == grammar.score("A calm day.")[0] < 0.1
 
 
+def test_copies_of_a_toxic_text_are_no_further_evidence(spark):
+    pick = random.Random(6)
+    texts = [prose(300 + i, 40, 300) + (" oaf" if i < 40 else "") for i in range(240)]
+    for i in range(80):  # copies of one toxic text, half of them with a changed word
+        words = texts[0].split()
+        if i % 2:
+            words[pick.randrange(40)] = f"new{i}"
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, int(i < 40 or i >= 240)) for i in range(len(texts))], "doc_id long, toxic int")
+    assert set(toxicity.learn_grammar(frame(spark, texts), labels).insults) == {"oaf"}
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_learned_scores_hold_on_held_out_documents(spark, sf001, module, label):
     scored = module.score_corpus(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
