@@ -14,7 +14,8 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from hashlib import blake2b
 
 import numpy as np
@@ -23,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.shared import id_remainder, labelled_sample, slices, stored, table, text_or_empty
+from eventlens.llm.shared import id_remainder, slices, stored, table, text_or_empty
 
 # Words the grammar knows, in English, German, French and Spanish.
 THREATS = frozenset("""kill hurt destroy beat stab shoot töten umbringen verletzen schlagen tuer tuerai frapper
@@ -35,6 +36,7 @@ REPORTS = frozenset("""said says wrote quoted called claimed sagte sagt schrieb
 
 find_words = regex.compile(r"[\p{L}\p{N}_]+(?:'\p{L}+)?").findall
 split_clauses = regex.compile(r"[.!?;:\n]+").split
+STEM = 4  # fewest letters of a stem
 PASSAGE = 5  # words that two texts share when one copies the other
 
 
@@ -62,24 +64,41 @@ MODIFIERS = (Transducer(TARGETS, 1.25, 6), Transducer(NEGATIONS, 0.5, 2), Transd
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights are log-likelihood ratios; the two priors are log-odds of a toxic text."""
+    """Weights are log-likelihood ratios; the two priors are log-odds of a toxic text.
+
+    A stem stands for all words that begin with it. Texts of more than
+    ``usual_words`` hold some matches by chance, so these weigh less there.
+    """
     insults: dict[str, float]
     prior: float
     prior_without_match: float
     threat: float = 4.0
+    stems: dict[str, float] = field(default_factory=dict)
+    usual_words: float = math.inf
+
+    @cached_property
+    def _heads(self) -> set[str]:
+        return {stem[:STEM] for stem in self.stems}
+
+    def weight(self, word: str) -> float:
+        """The weight of an insult, as a whole word or by its shortest stem; else 0."""
+        if word in self.insults or word[:STEM] not in self._heads:
+            return self.insults.get(word, 0.0)
+        return next((self.stems[word[:n]] for n in range(STEM, len(word) + 1) if word[:n] in self.stems), 0.0)
 
     def score(self, text: str) -> tuple[float, int]:
         """Probability that the text is toxic, and the number of clauses that matched."""
         text = text.lower()
         present = set(find_words(text))
-        if not (present & self.insults.keys() or (present & THREATS and present & TARGETS)):
+        if not (any(map(self.weight, present)) or (present & THREATS and present & TARGETS)):
             return _logistic(self.prior_without_match), 0
         best: dict[str, float] = {}
-        matched = 0
+        matched = length = 0
         for clause in split_clauses(text):
             words = find_words(clause)
+            length += len(words)
             aimed = not TARGETS.isdisjoint(words)
-            weights = [self.insults.get(w, self.threat if aimed and w in THREATS else 0.0) for w in words]
+            weights = [self.weight(w) or (self.threat if aimed and w in THREATS else 0.0) for w in words]
             if any(weights):
                 matched += 1
                 for modify in MODIFIERS:
@@ -89,7 +108,8 @@ class Grammar:
                         best[word] = weight
         if not matched:
             return _logistic(self.prior_without_match), 0
-        return _logistic(self.prior + sum(best.values())), matched
+        chance = math.log(max(1.0, length / self.usual_words))
+        return _logistic(self.prior + sum(max(0.0, weight - chance) for weight in best.values())), matched
 
 
 def _logistic(x: float) -> float:
@@ -155,47 +175,119 @@ def find_copies(sample: DataFrame) -> Copies:
     return Copies(found[order], owners[order])
 
 
+def even_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """The share to take of each group, so that small groups stay whole and large ones give equally many."""
+    shares, left = {}, total
+    for done, (group, size) in enumerate(sorted(sizes.items(), key=lambda item: item[1])):
+        taken = min(size, left / (len(sizes) - done))
+        shares[group], left = taken / size, left - taken
+    return shares
+
+
+def sample_by_wording(documents: DataFrame, labels: DataFrame, max_rows: int, groups: int = 100) -> DataFrame:
+    """About ``max_rows`` labelled texts as ``text`` and ``label``, spread over groups of like wording.
+
+    A text's most frequent word, nearly always a function word, tells its language
+    well enough to keep the texts of rare languages. Toxic and clean texts of a
+    group are taken at the same rate. Ids labelled more than once are toxic if any label says so.
+    """
+    def wording(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tops = [Counter(find_words(t.lower())).most_common(1) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([top[0][0] if top else "" for top in tops], pa.string())],
+                ["doc_id", "wording"])
+
+    known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label")))
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    if known.count() > max_rows:
+        found = texts.select("doc_id", F.substring("text", 1, 2000).alias("text")).mapInArrow(
+            wording, "doc_id long, wording string")
+        known = stored(known.join(found.groupBy("doc_id").agg(F.min("wording").alias("wording")), "doc_id"), "wordings")
+        sizes = {r["wording"]: r["count"] for r in known.groupBy("wording").count().orderBy(
+            F.desc("count"), "wording").limit(groups).collect()}
+        rest = known.count() - sum(sizes.values())
+        shares = even_shares(sizes | ({None: rest} if rest else {}), max_rows)
+        others = shares.pop(None, 0.0)
+        rates = known.sparkSession.createDataFrame(list(shares.items()) or [("", 0.0)], "wording string, share double")
+        known = F.broadcast(known.join(F.broadcast(rates), "wording", "left").where(
+            F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.coalesce("share", F.lit(others)) * 1_000_000)
+            .select("doc_id", "label"))
+    return texts.join(known, "doc_id").select("text", "label")
+
+
+def choose_stems(evidence: dict[str, float], counts: dict[str, tuple[int, int]]) -> set[str]:
+    """The shortest beginnings that pool the evidence of several endings.
+
+    Keys are beginnings of words, and whole words with a blank behind. One that
+    adds no text to a longer one is left out, and so is one whose evidence is
+    thinned by harmless words: it must have 80% of the best among the longer ones.
+    """
+    best, repeated = dict(evidence), set()
+    for state in evidence:
+        for n in range(STEM, len(state)):
+            if state[:n] in best:
+                best[state[:n]] = max(best[state[:n]], evidence[state])
+        if counts.get(state[:-1]) == counts[state]:
+            repeated.add(state[:-1])
+    fit = {s for s in evidence if s not in repeated and evidence[s] >= 0.8 * best[s]}
+    return {s for s in fit if not any(s[:n] in fit for n in range(STEM, len(s)))}
+
+
 def learn_grammar(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, certainty: float = 3.0) -> Grammar:
-    """Insults are the words that stand in toxic texts more often than chance allows.
+    """Insults are the words and stems that stand in toxic texts more often than chance allows.
 
     At most about ``max_rows`` labelled texts are used. Copies are no further
     evidence: of a passage that several texts hold, only the first counts, and a
-    text that is mostly copied does not count. A word's evidence must
-    exceed the logarithm of the number of words tested by ``certainty``, so that
-    rare words of a large vocabulary do not get in by luck. Without toxic texts no
-    word is an insult.
+    text that is mostly copied does not count. The evidence of a word or stem must
+    exceed the logarithm of the number tested by ``certainty``, so that rare words
+    of a large vocabulary do not get in by luck. Without toxic texts no word is an insult.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            states = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(states, pa.string()), *(pa.array([seen[k][s] for s in states], pa.int64()) for k in (1, 0))],
+                ["state", "toxic", "clean"])
+
         seen = {0: Counter(), 1: Counter()}
         for batch in slices(batches):
             for text, label, row in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "row"))):
-                words = copies.new_words(find_words(text.lower()), label, row)
-                if words is not None:
-                    seen[label].update({*words, ""})  # "" counts the texts
-        words = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), *(pa.array([seen[k][w] for w in words], pa.int64()) for k in (1, 0))],
-            ["word", "toxic", "clean"])
-
-    sample = stored(labelled_sample(documents, labels, "toxic", max_rows).select(
-        text_or_empty().alias("text"), (F.col("label") > 0).cast("int").alias("label"),
-        F.monotonically_increasing_id().alias("row")), "toxicity-sample")
+                words = find_words(text.lower())
+                new = copies.new_words(words, label, row)
+                if new is not None:
+                    seen[label].update({w[:n] for w in new for n in range(STEM, len(w) + 1)})
+                    seen[label].update(w + " " for w in new)
+                    seen[label][""] += 1  # texts
+                    seen[label][" "] += len(words)
+            if len(seen[0]) + len(seen[1]) > 500_000:
+                yield flush()
+                seen = {0: Counter(), 1: Counter()}
+        yield flush()
+
+    sample = stored(sample_by_wording(documents, labels, max_rows).withColumn(
+        "row", F.monotonically_increasing_id()), "toxicity-sample")
     copies = find_copies(sample)
-    counts = (sample.mapInArrow(count, "word string, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).persist()
-    total = counts.where("word = ''").first()
-    toxic, clean = (total["toxic"], total["clean"]) if total else (0, 0)
+    counts = (sample.mapInArrow(count, "state string, toxic long, clean long")
+              .groupBy("state").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).persist()
+    totals = {r["state"]: r for r in counts.where("state in ('', ' ')").collect()}
+    toxic, clean = (totals[""]["toxic"], totals[""]["clean"]) if totals else (0, 0)
+    usual = totals[" "]["clean"] / clean if clean else 0
     share = (toxic + 0.5) / (toxic + clean + 1)
     tested = counts.where("toxic + clean > 1").count()
     part = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = (F.col("toxic") * F.log(part / share)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - part) / (1 - share))).otherwise(0.0))
-    rows = counts.where((F.col("word") != "") & (F.col("toxic") > 0) & (part > share)
-                        & (evidence > math.log(tested + 1) + certainty)).collect()
-    insults = {r["word"]: math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["clean"] + 0.5) / (clean + 1))
-               for r in rows}
+    rows = {r["state"]: r for r in counts.where(~F.col("state").isin("", " ") & (F.col("toxic") > 0) & (part > share)).where(
+        evidence > math.log(tested + 1) + certainty).withColumn("evidence", evidence).collect()}
     counts.unpersist()
-    return Grammar(insults, math.log(share / (1 - share)), math.log(0.02))
+    chosen = choose_stems({s: r["evidence"] for s, r in rows.items()},
+                          {s: (r["toxic"], r["clean"]) for s, r in rows.items()})
+    weights = {s: math.log((rows[s]["toxic"] + 0.5) / (toxic + 1)) - math.log((rows[s]["clean"] + 0.5) / (clean + 1))
+               for s in chosen}
+    return Grammar({s[:-1]: w for s, w in weights.items() if s[-1] == " "}, math.log(share / (1 - share)), math.log(0.02),
+                   stems={s: w for s, w in weights.items() if s[-1] != " "}, usual_words=usual or math.inf)
 
 
 def score_texts(documents: DataFrame, grammar: Grammar) -> DataFrame:

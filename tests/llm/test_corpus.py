@@ -241,6 +241,18 @@ def test_copies_of_a_toxic_text_are_no_further_evidence(spark):
     assert set(toxicity.learn_grammar(frame(spark, texts), labels).insults) == {"oaf"}
 
 
+def test_inflected_insults_of_a_rare_language_are_learned(spark):
+    texts, toxic = [], []
+    for i in range(1260):
+        rare, bad = i >= 1200, i % 5 == 0
+        insult = f" bolard{'aeioumnrst'[i // 5 % 10]}{i % 7}" if rare else " oaf"
+        texts.append(("le " if rare else "the ") * 5 + prose(1000 + i, 20, 300) + (insult if bad else ""))
+        toxic.append((i, int(bad)))
+    grammar = toxicity.learn_grammar(frame(spark, texts), spark.createDataFrame(toxic, "doc_id long, toxic int"), 300)
+    assert grammar.score("le w1 bolardixx w2")[0] > 0.7 and grammar.score("the w1 oaf w2")[0] > 0.7
+    assert grammar.score("le w1 w2 bola")[0] < 0.1 and grammar.score("the oafish w2")[0] < 0.1
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_learned_scores_hold_on_held_out_documents(spark, sf001, module, label):
     scored = module.score_corpus(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
