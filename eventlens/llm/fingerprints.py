@@ -1,12 +1,12 @@
 """Document fingerprints by consistent weighted sampling, in built-in functions only.
 
-A document is the set of its words, each weighted by its length, since long
-words say more about a text than short ones. A hash of the word picks one of the
-fingerprint's bins, so that a word is drawn once and not once per sample. In its
-bin the word gets a value from gamma and uniform variates that depend on the word
-alone; the word of the smallest value is the bin's sample. Two documents agree in
-a bin with a probability equal to their generalised Jaccard similarity: the
-weight of the words they share over the weight of all their words.
+A document is the set of its words, each weighted by how often it occurs there. A
+hash of the word picks one of the fingerprint's bins, so that a word is drawn once
+and not once per sample. In its bin the word gets a value from its weight and from
+gamma and uniform variates that depend on the word alone; the word of the smallest
+value is the bin's sample. Two documents agree in a bin with a probability equal to
+the generalised Jaccard similarity of the bin's words: the sum of each word's
+smaller count over the sum of its larger count.
 """
 
 from __future__ import annotations
@@ -42,13 +42,12 @@ def fingerprint(texts: DataFrame, keys: list[str], bins: int = BINS) -> DataFram
 
     Words are separated by white space and compared in lower case. A null or
     blank text counts as one empty word, so blank texts are alike. Rows with
-    equal keys count as one text. Repeated words change nothing.
+    equal keys count as one text.
     """
     words = texts.select(*keys, F.explode(F.split(F.btrim(F.lower(text_or_empty()), F.lit(BLANKS)), r"\s+")).alias("word"))
-    hashed = words.select(*keys, F.xxhash64("word").alias("word"),
-                          F.log(F.greatest(F.length("word"), F.lit(1))).alias("log_weight"))
-    drawn = hashed.select(*keys, F.pmod("word", F.lit(bins)).cast("int").alias("bin"),
-                          _draw(F.col("word"), F.col("log_weight")).alias("draw"))
+    counted = words.select(*keys, F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    drawn = counted.select(*keys, F.pmod("word", F.lit(bins)).cast("int").alias("bin"),
+                          _draw(F.col("word"), F.log("n")).alias("draw"))
     least = drawn.groupBy(*keys, "bin").agg(F.min("draw").alias("draw"))
     digits = F.lpad(F.hex(F.col("draw").bitwiseAND(0xFFFF)), 4, "0")
     filled = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", digits))).alias("filled"))

@@ -10,7 +10,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -186,8 +186,8 @@ def test_fingerprints_estimate_similarity(spark):
     assert sorted(rows) == ids
 
     def similarity(a, b):
-        a, b = ({w for w in t.lower().split()} for t in (a, b))
-        return sum(map(len, a & b)) / sum(map(len, a | b)) if a | b else 1.0
+        a, b = (Counter(t.lower().split()) for t in (a, b))
+        return (a & b).total() / (a | b).total() if a | b else 1.0
 
     errors = []
     for i in ids:
@@ -204,6 +204,14 @@ def test_fingerprints_estimate_similarity(spark):
     assert fingerprints.compare_documents(empty(spark)).count() == 0
 
 
+def test_fingerprints_tell_texts_apart_that_repeat_the_same_words_differently(spark):
+    words = [f"w{i}" for i in range(400)]
+    often, seldom = (" ".join(w for i, w in enumerate(words) for _ in range(9 if i % 2 == k else 1)) for k in (0, 1))
+    samples = fingerprints.fingerprint(frame(spark, [often, seldom]), ["doc_id"], bins=256)
+    a, b = (samples.where(F.col("doc_id") == k).select(F.col("samples").alias(name)) for k, name in ((0, "a"), (1, "b")))
+    assert abs(a.crossJoin(b).select(fingerprints.likeness("a", "b")).first()[0] - 1 / 9) < 0.1
+
+
 def test_language_labels_spans_of_mixed_texts(spark):
     pick = random.Random(4)
     parts = {"aa": ["bada", "gado", "dabo", "boga"], "bb": ["sifi", "fisu", "sufi", "ufis"], "ru": ["мама", "рома", "дома"]}
