@@ -1,4 +1,4 @@
-"""Exact top-k inner-product search with a dual cover tree.
+"""Exact top-k inner-product search over the blocks of a cover tree.
 
 Queries and candidates are sorted into the leaves of one cover tree, fitted on a
 bounded sample; leaves are cut into blocks of bounded size. A block's centre and
