@@ -10,7 +10,7 @@ no more than any other, as no fact is shuffled by product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlens.functions.time import day_end_ms, utc_day_of_ms
 from eventlens.operators.changes import current_image
@@ -18,16 +18,16 @@ from eventlens.operators.changes import current_image
 MISSING = "null"
 
 
-def order_facts(order_item_changes: DataFrame, product: str = "product_id") -> DataFrame:
-    """Facts of order-item changes: (seq, op, ts_ms, product_id, day).
+def order_facts(order_item_changes: DataFrame, *more: Column) -> DataFrame:
+    """Facts of order-item changes: (seq, op, ts_ms, product_id, day), and ``more`` columns.
 
     ``product_id`` comes from the after image, or the before image when after
     is null; ``day`` is the UTC date of ``ts_ms``.
     """
     return order_item_changes.select(
         "seq", "op", "ts_ms",
-        F.try_element_at(current_image(), F.lit(product)).alias("product_id"),
-        utc_day_of_ms(F.col("ts_ms")).alias("day"))
+        F.try_element_at(current_image(), F.lit("product_id")).alias("product_id"),
+        utc_day_of_ms(F.col("ts_ms")).alias("day"), *more)
 
 
 def product_names_from_hashes(kv: DataFrame, prefix: str = "shop_product_") -> DataFrame:

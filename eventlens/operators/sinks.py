@@ -9,6 +9,7 @@ Applying the same mutations twice gives the same target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.operators.changes import apply_position
 
@@ -106,39 +107,40 @@ def apply_scores(mutations: DataFrame, order: str = "seq") -> DataFrame:
             .select("key", "member", "score"))
 
 
-DOC_UPDATE_COLUMNS = ["index", "id", "op", "body", "last"]
+ORDER_KEY = StructType([StructField("pos", LongType()), StructField("seq", LongType())])
+DOCUMENT_UPDATES = StructType([StructField(n, StringType()) for n in ("index", "id", "op", "body")]
+                              + [StructField("last", ORDER_KEY)])
+HASH_UPDATES = StructType([StructField(n, StringType()) for n in ("key", "field", "value")]
+                          + [StructField("last", ORDER_KEY)])
 
 
-def fold_document_updates(updates: DataFrame) -> DataFrame:
-    """Documents from per-batch net actions (index, id, op, body, last).
+def last_documents(updates: DataFrame) -> DataFrame:
+    """The last of each document's updates (index, id, op, body, last), whatever order they came in."""
+    return (updates.groupBy("index", "id")
+            .agg(F.max_by(F.struct("op", "body"), "last").alias("_w"), F.max("last").alias("last"))
+            .select("index", "id", "_w.op", "_w.body", "last"))
 
-    The action with the largest order key ``last`` wins per document,
-    whichever batch carried it; documents whose winner is a DELETE are gone.
-    """
-    last = F.max_by(F.struct("op", "body"), F.col("last")).alias("_w")
-    return (updates.groupBy("index", "id").agg(last)
-            .where(F.col("_w.op") != "DELETE")
-            .select("index", "id", F.col("_w.body").alias("body")))
 
+def live_documents(updates: DataFrame) -> DataFrame:
+    return updates.where(F.col("op") != "DELETE").select("index", "id", "body")
 
-def hash_updates(mutations: DataFrame, order: str = "pos"):
-    """Net effect of a batch of hash mutations: (writes, deletes).
 
-    ``writes`` holds each (key, field)'s last value with its order key
-    ``_written_at``; ``deletes`` each key's last DELETE order key.
-    """
+def hash_updates(mutations: DataFrame, order: str = "pos") -> DataFrame:
+    """Net effect of hash mutations (key, field, value, last); a null field stands for a delete of the key."""
     deletes, writes = _hash_state(mutations, order)
-    return writes, deletes
+    return (writes.select("key", "field", "value", F.col("_written_at").alias("last"))
+            .unionByName(deletes.select("key", F.col("_deleted_at").alias("last")), allowMissingColumns=True))
 
 
-def fold_hash_updates(writes: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Hash fields from per-batch net writes and deletes (see :func:`hash_updates`)."""
-    w = (writes.groupBy("key", "field")
-         .agg(F.max_by("value", "_written_at").alias("value"), F.max("_written_at").alias("_written_at")))
-    d = deletes.groupBy("key").agg(F.max("_deleted_at").alias("_deleted_at"))
-    return (w.join(d, "key", "left")
-            .where(F.col("_deleted_at").isNull() | (F.col("_written_at") > F.col("_deleted_at")))
-            .select("key", "field", "value"))
+def last_fields(updates: DataFrame) -> DataFrame:
+    """The last write of each field that no later delete of its key removed, and each key's last delete."""
+    last = updates.groupBy("key", "field").agg(F.max_by("value", "last").alias("value"), F.max("last").alias("last"))
+    gone = last.where("field is null").select("key", F.col("last").alias("_gone"))
+    return (last.join(gone, "key", "left").where("field is null or _gone is null or last > _gone").drop("_gone"))
+
+
+def live_fields(updates: DataFrame) -> DataFrame:
+    return updates.where("field is not null").select("key", "field", "value")
 
 
 def expire_keys(mutations: DataFrame, as_of_ms: int, ts: str = "ts_ms") -> DataFrame:

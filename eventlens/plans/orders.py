@@ -17,14 +17,14 @@ def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of shop.order_items changes: (seq, op, ts_ms, product_id, day).
 
     Copies decode to identical facts, so they are removed with a distinct
-    over the five projected columns: a hash aggregate whose shuffle every
-    branch of a counter plan reuses, so the JSON is decoded once.
+    over the projected columns: a hash aggregate whose shuffle every branch of
+    a counter plan reuses, so the JSON is decoded once.  A hash of the envelope
+    tells snapshot rows apart, which can come without a log position.
     """
     # The topic is tested before decoding, so that other tables' JSON is never parsed.
     envelopes = live_changes(spark, tables_dir, ("order_changes",)).where(F.col("topic").endswith(".shop.order_items"))
-    changes = decode(envelopes)
-    items = ops.filter_tables(changes, "shop.order_items")
-    return enrich.order_facts(items).distinct()
+    items = ops.filter_tables(decode(envelopes, keep=("key", "value")), "shop.order_items")
+    return enrich.order_facts(items, F.xxhash64("key", "value").alias("envelope")).distinct().drop("envelope")
 
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:

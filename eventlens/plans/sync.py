@@ -8,18 +8,20 @@ the same batch by batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
-from eventlens.plans.changes import decoded_changes
-from eventlens.session import checkpoint_root
+from eventlens.operators.targets import DOCUMENTS, HASHES, Target
+from eventlens.plans.changes import live_changes
+from eventlens.sources import decode_change_feed
 
 ALL_TABLES = ".*\\..*"
 
 
-def _changes(spark, tables_dir, tables, startup="initial", start=0):
-    return ops.filter_tables(decoded_changes(spark, tables_dir, startup=startup, start=start), tables)
+def _changes(spark: SparkSession, tables_dir: str, tables: str) -> DataFrame:
+    """Changes of the named tables. Copies stay: the folds give the same result with them."""
+    return ops.filter_tables(decode_change_feed(live_changes(spark, tables_dir)), tables)
 
 
 def sync_to_search_index(spark: SparkSession, tables_dir: str, tables: str = ALL_TABLES,
@@ -42,46 +44,31 @@ def sync_to_kv_hashes(spark: SparkSession, tables_dir: str, tables: str = ALL_TA
     return sinks.apply_hashes(mutations, order=order)
 
 
-def _rewrite(spark: SparkSession, merged: DataFrame, target_path: str) -> DataFrame:
-    """Replace the target's files with ``merged``.
-
-    The merge reads the target, so its result is first checkpointed into the
-    shared checkpoint folder; the overwrite then no longer depends on the
-    files it replaces.
-    """
-    checkpoint_root(spark)
-    stable = merged.checkpoint(eager=True)
-    stable.write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+def _between(changes: DataFrame, start: int | None, until: int | None) -> DataFrame:
+    """Changes after ``start`` and not after ``until`` (epoch ms); null sets no limit."""
+    after = F.lit(True) if start is None else F.col("ts_ms") > F.lit(start)
+    return changes.where(after if until is None else after & (F.col("ts_ms") <= F.lit(until)))
 
 
-def merge_documents(spark: SparkSession, tables_dir: str, target_path: str, start: int,
-                    tables: str = ALL_TABLES) -> DataFrame:
-    """Upsert the actions after ``start`` (epoch ms) into the document target at ``target_path``.
+def merge_documents(spark: SparkSession, tables_dir: str, target_path: str, start: int | None = None,
+                    until: int | None = None, tables: str = ALL_TABLES, buckets: int = 64) -> DataFrame:
+    """Merge the changes after ``start`` into the document target at ``target_path``, in place.
 
-    Only documents that a later action touches change; those whose last
-    action is a delete are removed.
+    A target that does not exist yet is created. Only buckets with a changed
+    document are written again; documents whose last action is a delete are gone.
     """
-    actions = ops.document_actions(_changes(spark, tables_dir, tables, "latest", start))
-    merged = sinks.apply_documents(actions, target=spark.read.parquet(target_path))
-    return _rewrite(spark, merged, target_path)
-
-
-def merge_hashes(spark: SparkSession, tables_dir: str, target_path: str, start: int,
-                 tables: str = ALL_TABLES) -> DataFrame:
-    """Merge the mutations after ``start`` (epoch ms) into the hash target at ``target_path``."""
-    mutations = ops.hash_mutations(_changes(spark, tables_dir, tables, "latest", start))
-    merged = sinks.apply_hashes(mutations, target=spark.read.parquet(target_path))
-    return _rewrite(spark, merged, target_path)
-
-
-def sync_until(spark: SparkSession, tables_dir: str, until: int, kind: str,
-               tables: str = ALL_TABLES) -> DataFrame:
-    """Target state (documents or hashes) from the envelopes with ts_ms <= ``until``."""
-    from pyspark.sql import functions as F
-    changes = _changes(spark, tables_dir, tables).where(F.col("ts_ms") <= F.lit(until))
-    if kind == "documents":
-        return sinks.apply_documents(ops.document_actions(changes))
-    if kind == "hashes":
-        return sinks.apply_hashes(ops.hash_mutations(changes))
-    raise ValueError(f"kind must be 'documents' or 'hashes', not {kind!r}")
+    target = Target(spark, target_path, DOCUMENTS, buckets)
+    actions = ops.document_actions(_between(_changes(spark, tables_dir, tables), start, until))
+    target.apply(sinks.last_document_actions(actions))
+    target.merge()
+    return target.read()
+
+
+def merge_hashes(spark: SparkSession, tables_dir: str, target_path: str, start: int | None = None,
+                 until: int | None = None, tables: str = ALL_TABLES, buckets: int = 64) -> DataFrame:
+    """Merge the changes after ``start`` into the hash target at ``target_path``, as ``merge_documents`` does."""
+    target = Target(spark, target_path, HASHES, buckets)
+    mutations = ops.hash_mutations(_between(_changes(spark, tables_dir, tables), start, until))
+    target.apply(sinks.hash_updates(mutations))
+    target.merge()
+    return target.read()

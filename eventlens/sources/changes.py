@@ -116,15 +116,15 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def decode_change_feed(envelopes: DataFrame, on_error: str = "quarantine",
-                       unique: bool = False) -> DataFrame:
+                       unique: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed change rows of the well-formed envelopes (see parse_change_envelopes).
 
     With ``unique``, redelivered copies (equal in topic, seq and content) are dropped
     after decoding: copies decode alike, and deduplicating the decoded rows
     lets every consumer of the result share one shuffle instead of decoding
-    the JSON again behind it.
+    the JSON again behind it.  ``keep`` names envelope columns to return as well.
     """
-    rows = accepted(parse_change_envelopes(envelopes), CHANGE_COLUMNS + ["topic"], on_error)
+    rows = accepted(parse_change_envelopes(envelopes), [*CHANGE_COLUMNS, "topic", *keep], on_error)
     if unique:
         rows = rows.dropDuplicates(["topic", "seq", "op", "ts_ms", "after_json"])
-    return rows.select(*CHANGE_COLUMNS)
+    return rows.select(*CHANGE_COLUMNS, *keep)

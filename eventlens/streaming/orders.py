@@ -13,12 +13,12 @@ from eventlens.functions.time import utc_day_of_ms
 from eventlens.operators import counters, enrich
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
-from eventlens.sources.changes import decode_change_feed
+from eventlens.sources.changes import decode_change_feed, live_envelopes
 from eventlens.sources.files import read_table
 from eventlens.streaming import schemas
-from eventlens.streaming.landing import change_stream
+from eventlens.streaming.landing import run_changes
 from eventlens.streaming.runner import (
-    StreamDirs, latest_state, read_batches, read_state, run_until_done, write_batch,
+    StreamDirs, latest_state, read_batches, read_state, write_batch,
 )
 
 COUNTER_SCHEMA = schemas.COUNTERS
@@ -70,13 +70,12 @@ def live_counters(spark: SparkSession, source_dir: str, dirs: StreamDirs, kv: Da
         now = max(known) if known else None
         live = merged if now is None else merged.where(F.col("last_ts") > F.lit(now - ttl_ms))
         write_batch(merged.where("_touched").drop("_touched"), dirs.output("published"), batch_id)
-        write_batch(live.drop("_touched"), dirs.state("counters"), batch_id)
-        write_batch(spark.createDataFrame([(now,)], CLOCK_SCHEMA), dirs.state("clock"), batch_id)
+        dirs.keep(live.drop("_touched"), "counters", batch_id)
+        dirs.keep(spark.createDataFrame([(now,)], CLOCK_SCHEMA), "clock", batch_id)
         merged.unpersist()
         facts.unpersist()
 
-    stream = change_stream(spark, source_dir, ("order_changes",), max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
+    run_changes(spark, source_dir, dirs, process, ("order_changes",), max_files_per_trigger)
     return latest_state(spark, dirs.state("counters"), COUNTER_SCHEMA).drop("last_ts")
 
 
@@ -120,8 +119,7 @@ def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDir
         board = counters.final_counts(labelled, ["day", "product_name"])
         write_batch(board.select(*BOARD_SCHEMA.names), dirs.output("board"), batch_id)
 
-    stream = change_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
+    run_changes(spark, source_dir, dirs, process, max_files_per_trigger=max_files_per_trigger)
     batch = StructField("batch", LongType())
     boards = spark.read.schema(StructType(BOARD_SCHEMA.fields + [batch])).parquet(dirs.output("board"))
     # A batch writes every day that it recomputes, so a day's last batch holds its final counts.
@@ -140,10 +138,8 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     This is what the store holds after the product table's changes are
     synced into it, read fresh on every call.
     """
-    products = ops.filter_tables(
-        decode_change_feed(read_table(spark, tables_dir, "product_changes")
-                           .where(F.col("value").isNotNull()).dropDuplicates(["topic", "seq"])),
-        "shop.product")
+    products = ops.filter_tables(decode_change_feed(live_envelopes(read_table(spark, tables_dir, "product_changes"))),
+                                 "shop.product")
     return sinks.apply_hashes(ops.hash_mutations(products),
                               target=read_table(spark, tables_dir, "kv_export").dropDuplicates(["key", "field"]))
 
@@ -174,8 +170,7 @@ def refreshing_enrich(spark: SparkSession, source_dir: str, dirs: StreamDirs,
         write_batch(named.select("seq", "op", "ts_ms", "product_id", "product_name"),
                     dirs.output("enriched"), batch_id)
 
-    stream = change_stream(spark, source_dir, ("order_changes",), max_files_per_trigger)
-    run_until_done(stream, process, dirs.checkpoint, every=dirs.every)
+    run_changes(spark, source_dir, dirs, process, ("order_changes",), max_files_per_trigger)
     if cached["dim"] is not None:
         cached["dim"].unpersist()
     return spark.read.parquet(dirs.output("enriched")).select("seq", "op", "ts_ms", "product_id", "product_name")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlens.operators.files import children, delete, exists, file_system
 from eventlens.session import checkpoint_root
 
 
@@ -21,7 +22,7 @@ def table_stream(spark: SparkSession, source_dir: str, name: str,
     many one micro-batch reads.
     """
     folder = f"{source_dir}/{name}.parquet"
-    fs, path = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     if fs.exists(path) and fs.getFileStatus(path).isDirectory():
         source_dir, pattern = folder, "*.parquet"
     else:
@@ -34,28 +35,9 @@ def table_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(source_dir)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def batch_ids(spark: SparkSession, base: str) -> list[int]:
     """Ids of the batches written under ``base`` (folders ``batch=<id>``), ascending."""
-    fs, hpath = _fs(spark, base)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(int(name.split("=", 1)[1]) for name in children(spark, base) if name.startswith("batch="))
 
 
 @dataclass
@@ -69,6 +51,7 @@ class StreamDirs:
 
     root: str
     every: str | None = None
+    _kept: dict[str, list[int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "StreamDirs":
@@ -85,6 +68,19 @@ class StreamDirs:
     def state(self, name: str = "state") -> str:
         return f"{self.root}/{name}"
 
+    def keep(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write ``df`` as the state ``name`` after a batch.
+
+        A batch that is replayed reads the state before it, so the last two are
+        kept. Older ones are removed if this run wrote them.
+        """
+        write_batch(df, self.state(name), batch_id)
+        written = self._kept.setdefault(name, [])
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            delete(df.sparkSession, f"{self.state(name)}/batch={written.pop(0)}")
+
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of ``base``, replacing an earlier attempt."""
@@ -93,7 +89,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     """All batches written under ``base`` (without the batch column)."""
-    if not _fs_exists(spark, base):
+    if not exists(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)
 

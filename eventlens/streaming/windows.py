@@ -151,11 +151,10 @@ class WatermarkedWindows:
                 write_batch(ranked, self.dirs.output("ranked"), batch_id)
                 write_batch(window_reports(ranked, ranked_line(self.key)), self.dirs.output("reports"), batch_id)
                 ranked.unpersist()
-            write_batch(merged.where(~closed), self.dirs.state("open"), batch_id)
+            self.dirs.keep(merged.where(~closed), "open", batch_id)
             if self.mode == "first_seen" and new_max is not None:
                 write_batch(self._early(merged.where(~closed), new_max), self.dirs.output("early"), batch_id)
-            write_batch(self.spark.createDataFrame([(new_max,)], CLOCK_SCHEMA),
-                        self.dirs.state("clock"), batch_id)
+            self.dirs.keep(self.spark.createDataFrame([(new_max,)], CLOCK_SCHEMA), "clock", batch_id)
             merged.unpersist()
         finally:
             rows.unpersist()

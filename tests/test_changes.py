@@ -88,8 +88,8 @@ def test_sync_to_kv_hashes(spark, tables):
 def test_merges_equal_full_sync(spark, tables, scratch_dir):
     start = 1709812800000
     docs_path, hash_path = f"{scratch_dir}/docs", f"{scratch_dir}/hashes"
-    sync.sync_until(spark, tables, start, "documents").write.parquet(docs_path)
-    sync.sync_until(spark, tables, start, "hashes").write.parquet(hash_path)
+    sync.merge_documents(spark, tables, docs_path, until=start)
+    sync.merge_hashes(spark, tables, hash_path, until=start)
     merged_docs = sync.merge_documents(spark, tables, docs_path, start)
     merged_hashes = sync.merge_hashes(spark, tables, hash_path, start)
     same_rows(_docs(plain(merged_docs)), _docs(plain(sync.sync_to_search_index(spark, tables))))

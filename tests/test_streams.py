@@ -223,3 +223,53 @@ def test_login_id_repeated_in_a_later_batch_counts_once(spark, scratch_dir):
     release([f"{source}/login_events-{part}.parquet" for part in range(len(files))])
     got = sp.release_logins(spark, source, StreamDirs(f"{scratch_dir}/repeats"), 1)
     assert sorted((r["login_id"], r["ts"].second) for r in got.collect()) == [(1, 1), (2, 2), (3, 6)]
+
+
+def test_page_view_repeated_in_a_later_batch_counts_once(spark, scratch_dir):
+    from eventlens.streaming import patterns as sp
+    source = tempfile.mkdtemp(prefix="src-", dir=scratch_dir)
+    # Made-up views: the entry comes again in the second file.
+    view = json.dumps({"common": {"mid": "m"}, "page": {"page_id": "home"}, "ts": 1_000_000})
+    for part in (0, 1):
+        pq.write_table(pa.table({"log_offset": [part], "payload": [view]}), f"{source}/page_events-{part}.parquet.tmp")
+    release([f"{source}/page_events-{part}.parquet" for part in (0, 1)])
+    got = sp.detect_bounces(spark, source, StreamDirs(f"{scratch_dir}/views"), max_files_per_trigger=1)
+    assert [r["seq"] for r in got.collect()] == [0]
+
+
+def envelopes(rows):
+    """Made-up order lines from (id, op, seq), all of one product and time."""
+    image = lambda i: {"id": i, "product_id": "p_1"}
+    return pa.table({
+        "topic": ["mall.shop.order_items"] * len(rows), "key": [json.dumps({"id": i}) for i, _, _ in rows],
+        "value": [json.dumps({"before": None, "after": image(i), "op": op, "ts_ms": 1000}) for i, op, _ in rows],
+        "seq": pa.array([seq for _, _, seq in rows], pa.int64())})
+
+
+def test_snapshot_rows_without_a_position_all_count(spark, scratch_dir):
+    from eventlens.plans import orders as batch_orders
+    from eventlens.streaming import orders as so
+    first, second = [(1, "r", None), (2, "r", None), (2, "r", None), (3, "c", 1)], [(1, "r", None), (3, "c", 1), (4, "c", 2), (5, "r", None)]
+    source, whole = (tempfile.mkdtemp(prefix="src-", dir=scratch_dir) for _ in range(2))
+    pq.write_table(envelopes(first + second), f"{whole}/order_changes.parquet")
+    assert [r["orders"] for r in batch_orders.daily_order_count(spark, whole).collect()] == [5]
+    for part, rows in enumerate((first, second)):
+        pq.write_table(envelopes(rows), f"{source}/order_changes-{part}.parquet.tmp")
+    release([f"{source}/order_changes-{part}.parquet" for part in (0, 1)])
+    names = spark.createDataFrame([], "key string, field string, value string")
+    got = so.live_counters(spark, source, StreamDirs(f"{scratch_dir}/snapshot"), names, max_files_per_trigger=1)
+    assert {(r["scope"], r["orders"]) for r in got.collect()} == {("all", 5), ("product", 5)}
+
+
+def test_what_was_delivered_stays_a_few_intervals(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from eventlens.streaming.deliveries import Deliveries
+    dirs = StreamDirs(f"{scratch_dir}/dense")
+    seen = Deliveries(spark, dirs)
+    for batch in range(6):  # every batch repeats half of the one before
+        rows = spark.range(max(0, batch * 1000 - 500), batch * 1000 + 1000)
+        assert seen.fresh(rows, batch, "id").count() == 1000
+        assert seen.fresh(rows, batch, "id").count() == 1000  # a replayed batch sees the same
+    state = spark.read.parquet(f"{dirs.state('deliveries')}/batch=5")
+    assert [tuple(r)[1:] for r in state.collect()] == [(0, 0, 5999)]
+    assert spark.read.parquet(dirs.state("deliveries")).select(F.count_distinct("batch")).first()[0] == 2
