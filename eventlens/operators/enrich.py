@@ -3,9 +3,7 @@
 Three ways to name a fact's product: a lookup in the key-value store's
 product hashes (``lookup_enrich``), the name known at the fact's time from
 the product change feed (``changelog_enrich``), and the name valid at the
-end of the fact's day (``end_of_day_labels``).  The dimension is small and
-fixed-size, so after a size check it is broadcast: a hot product then costs
-no more than any other, as no fact is shuffled by product.
+end of the fact's day (``end_of_day_labels``).
 """
 
 from __future__ import annotations
@@ -14,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventlens.functions.time import day_end_ms, utc_day_of_ms
 from eventlens.operators.changes import current_image
+from eventlens.operators.scan import last_before
 
 MISSING = "null"
+BLOCK_MS = 3_600_000  # of one product's facts and changes that a task sorts
 
 
 def order_facts(order_item_changes: DataFrame, *more: Column) -> DataFrame:
@@ -64,14 +64,11 @@ def name_history(product_changes: DataFrame) -> DataFrame:
         F.lead("ts_ms").over(w).alias("valid_to"), "name", "seq")
 
 
-def _as_of(facts: DataFrame, history: DataFrame, at: F.Column, out: str) -> DataFrame:
-    """Add ``out`` (the name valid at ``at``) and ``<out>_found`` (true when a change precedes ``at``)."""
-    h = history.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to",
-                       F.col("name").alias(out), F.lit(True).alias(out + "_found"))
-    cond = ((F.col("product_id") == F.col("_pid")) & (F.col("valid_from") <= at)
-            & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
-    return (facts.join(h, cond, "left")
-            .drop("_pid", "valid_from", "valid_to"))
+def names_at(rows: DataFrame, history: DataFrame, at: str, out: str) -> DataFrame:
+    """Add ``out``, a struct of the name that ``product_id`` had at instant ``at`` (epoch ms); null if it had none yet."""
+    changes = history.select(F.col("product_id").alias("key"), F.col("valid_from").alias("at"), "seq",
+                             F.col("name").alias("value"))
+    return last_before(rows, changes, "product_id", at, out, BLOCK_MS)
 
 
 def changelog_enrich(facts: DataFrame, history: DataFrame, out: str = "product_name") -> DataFrame:
@@ -79,8 +76,8 @@ def changelog_enrich(facts: DataFrame, history: DataFrame, out: str = "product_n
 
     A fact with no earlier dimension change gets the text 'null'.
     """
-    named = _as_of(facts, history, F.col("ts_ms"), out)
-    return named.withColumn(out, F.coalesce(F.col(out), F.lit(MISSING))).drop(out + "_found")
+    named = names_at(facts, history, "ts_ms", "_name")
+    return named.withColumn(out, F.coalesce("_name.value", F.lit(MISSING))).drop("_name")
 
 
 def labels_at(facts: DataFrame, at: F.Column, history: DataFrame, out: str = "product_name") -> DataFrame:
@@ -88,15 +85,16 @@ def labels_at(facts: DataFrame, at: F.Column, history: DataFrame, out: str = "pr
 
     A fact whose product is unknown at its own time is labelled 'null'; the
     others take the name of the latest change at or before ``at``, so a
-    rename moves the counts of earlier facts to the new name.
+    rename moves the counts of earlier facts to the new name.  Facts share few
+    instants (such as the ends of days), so names are found once for each
+    product and instant.
     """
-    at_arrival = _as_of(facts, history, F.col("ts_ms"), "_arrival")
-    with_at = at_arrival.withColumn("_label_at", at)
-    at_label = _as_of(with_at, history, F.col("_label_at"), "_label_name")
-    label = F.when(F.col("_arrival_found").isNull(), F.lit(MISSING)).otherwise(
-        F.coalesce(F.col("_label_name"), F.lit(MISSING)))
-    return at_label.withColumn(out, label).drop(
-        "_arrival", "_arrival_found", "_label_at", "_label_name", "_label_name_found")
+    timed = facts.withColumn("_label_at", at)
+    first = history.groupBy("product_id").agg(F.min("valid_from").alias("_known_from"))
+    names = names_at(timed.select("product_id", "_label_at").distinct(), history, "_label_at", "_name")
+    named = timed.join(names.join(first, "product_id"), ["product_id", "_label_at"], "left")
+    label = F.when(F.col("_known_from") <= F.col("ts_ms"), F.col("_name.value"))
+    return named.select(*facts.columns, F.coalesce(label, F.lit(MISSING)).alias(out))
 
 
 def end_of_day_labels(facts: DataFrame, history: DataFrame, out: str = "product_name") -> DataFrame:

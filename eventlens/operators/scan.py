@@ -106,3 +106,28 @@ def next_in_order(rows: DataFrame, key: str, order: list[str], ts: str, carry: l
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_is_last"), F.col("_next_first")[c]).otherwise(F.col(prefix + c)))
     return joined.drop(bk, "_is_last", "_next_first")
+
+
+def last_before(rows: DataFrame, changes: DataFrame, key: str, at: str, out: str, width: int) -> DataFrame:
+    """Add ``out``: the ``value`` of the latest change of each row's ``key`` at or before ``at``.
+
+    ``changes`` has the columns ``key``, ``at``, ``seq`` (which orders changes of one
+    instant) and ``value``. Rows and changes are merged in time order, so the work
+    grows with their sum, however often a key changes. Keys are scanned in blocks
+    of ``width``, and each block's last value is carried to the next ones. ``out`` is a
+    struct that holds the value, or null if there is no change before.
+    """
+    value = F.struct(F.col("value").alias("value"))
+    merged = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row")).unionByName(
+        changes.where(F.col("key").isNotNull()).select(
+            F.col("key").alias("_key"), F.col("at").alias("_at"), "seq", value.alias("_value")), allowMissingColumns=True)
+    merged = merged.withColumn("_blk", F.floor(F.col("_at") / F.lit(width)))
+    order = [F.col("_at"), F.col("_row").isNotNull(), F.col("seq")]
+    inside = Window.partitionBy("_key", "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = merged.where("_row is null").groupBy("_key", "_blk").agg(F.max_by("_value", F.struct("_at", "seq")).alias("_last"))
+    blocks = merged.select("_key", "_blk").distinct().join(changed, ["_key", "_blk"], "left")
+    earlier = Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (blocks.select("_key", "_blk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+               .where("_carried is not null"))
+    return (merged.withColumn("_value", F.last("_value", ignorenulls=True).over(inside)).where("_row is not null")
+            .join(carried, ["_key", "_blk"], "left").select("_row.*", F.coalesce("_value", "_carried").alias(out)))

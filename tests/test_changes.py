@@ -181,3 +181,19 @@ def test_apply_strings_and_scores(spark, tables):
     same_rows(plain(orders.apply_strings(spark, tables)), list(strings.items()))
     same_rows(plain(orders.apply_scores(spark, tables)),
               [("product_count", m, s) for m, s in scores.items()])
+
+
+def test_names_follow_a_product_that_changes_thousands_of_times(spark):
+    from eventlens.operators import enrich
+    from pyspark.sql import functions as F
+    hour = 3_600_000
+    changes = spark.range(5000).select(
+        F.lit("p").alias("product_id"), (F.col("id") * 10_000).alias("valid_from"), F.lit(None).cast("long").alias("valid_to"),
+        F.when(F.col("id") % 7 != 0, F.concat(F.lit("n"), F.col("id"))).alias("name"), F.col("id").alias("seq"))
+    more = spark.createDataFrame([("q", 5 * hour, None, "late", 1), ("q", 5 * hour, None, "later", 2), (None, 0, None, "x", 3)],
+                                 "product_id string, valid_from long, valid_to long, name string, seq long")
+    facts = spark.createDataFrame([(i, "p", i * 977) for i in range(3000)] + [(-1, "p", 90 * hour), (-2, "q", 5 * hour - 1),
+                                  (-3, "q", 5 * hour), (-4, "r", 9), (-5, None, 9)], "seq long, product_id string, ts_ms long")
+    named = {r["seq"]: r["product_name"] for r in enrich.changelog_enrich(facts, changes.unionByName(more)).collect()}
+    name = lambda change: f"n{change}" if change % 7 else "null"
+    assert named == {**{i: name(i * 977 // 10_000) for i in range(3000)}, -1: name(4999), -2: "null", -3: "later", -4: "null", -5: "null"}
