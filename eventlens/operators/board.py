@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from eventlens.functions.time import MS_PER_DAY, day_end_ms
+from eventlens.functions.time import MS_PER_DAY, day_end_ms, utc_day_of_ms
 from eventlens.operators import counters, enrich
+from eventlens.operators.changes import current_image
 
 BOARD_KEY = "product_count"
 
@@ -58,4 +59,25 @@ def latest_fact_time(facts: DataFrame) -> int | None:
     return facts.agg(F.max("ts_ms")).first()[0]
 
 
+def board_writes(board: DataFrame, facts: DataFrame, renames: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a live store must be told after a batch of labelled ``facts`` and product ``changes``.
 
+    Each (day, name) that the facts touch gets its score from ``board``. A day on which
+    one of the changes renamed a product is cleared, written whole under the new
+    names, and set to expire at 23:59:59. Columns: (key, op, member, score,
+    expire_at, pos, seq), to be applied in order of ``pos`` and ``seq``.
+    """
+    image = current_image()
+    batch = changes.select(F.try_element_at(image, F.lit("product_id")).alias("product_id"), "ts_ms")
+    renamed = renames.join(batch, ["product_id", "ts_ms"], "left_semi").select(utc_day_of_ms(F.col("ts_ms")).alias("day")).distinct()
+    touched = facts.select("day", "product_name").distinct().join(renamed, "day", "left_anti")
+    scores = board.join(touched, ["day", "product_name"], "left_semi").unionByName(board.join(renamed, "day", "left_semi"))
+
+    def step(rows: DataFrame, op: str, order: int, **values) -> DataFrame:
+        return rows.select(F.lit(BOARD_KEY).alias("key"), F.lit(op).alias("op"),
+                           *(values.get(n, F.lit(None)).cast(t).alias(n)
+                             for n, t in (("member", "string"), ("score", "double"), ("expire_at", "bigint"))),
+                           F.unix_date("day").cast("bigint").alias("pos"), F.lit(order).cast("bigint").alias("seq"))
+    return (step(renamed, "DELETE", 0)
+            .unionByName(step(scores, "SET", 1, member=F.col("product_name"), score=F.col("orders")))
+            .unionByName(step(renamed, "EXPIRE", 2, expire_at=day_end_ms(F.col("day")) / 1000 - 1)))

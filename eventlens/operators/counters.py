@@ -48,12 +48,22 @@ def final_counts(facts: DataFrame, keys: list[str], on_update: str = "reset",
 
 
 def running_counts(facts: DataFrame, keys: list[str], on_update: str = "reset",
-                   order: str = "seq", out: str = "orders", block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Each fact with its group's count right after it."""
+                   order: str = "seq", out: str = "orders", block: int = DEFAULT_BLOCK,
+                   start: DataFrame | None = None) -> DataFrame:
+    """Each fact with its group's count right after it.
+
+    ``start`` (``keys`` and ``orders``) gives the counts before the first fact; log
+    positions are not negative.
+    """
     _check(on_update)
     reset = (F.col("op") == "UPDATE") if on_update == "reset" else F.lit(False)
     prepared = facts.withColumn("_delta", delta()).withColumn("_reset", reset)
-    return running_reset_counts(prepared, keys, order, out=out, block=block).drop("_delta", "_reset")
+    if start is not None:
+        before = start.select(*keys, F.lit(-1).cast("bigint").alias(order), F.col("orders").alias("_delta"),
+                              F.lit(False).alias("_reset"))
+        prepared = prepared.unionByName(before, allowMissingColumns=True)
+    counted = running_reset_counts(prepared, keys, order, out=out, block=block).drop("_delta", "_reset")
+    return counted if start is None else counted.where(F.col(order) >= 0)
 
 
 def with_group_name(facts: DataFrame, name: str = "product_name") -> DataFrame:
@@ -61,16 +71,18 @@ def with_group_name(facts: DataFrame, name: str = "product_name") -> DataFrame:
     return facts.withColumn(name, F.coalesce(F.col(name), F.lit(MISSING)))
 
 
-def counter_mutations(named_facts: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def counter_mutations(named_facts: DataFrame, block: int = DEFAULT_BLOCK, days: DataFrame | None = None,
+                      products: DataFrame | None = None) -> DataFrame:
     """What a live counter publishes after each fact: two key-value mutations.
 
     Key 'all_count' (kind STRING) gets the day's count as text; sorted set
     'product_count' (kind ZSET) gets the (day, product_name) count as the
-    member's score.  Columns: (seq, key, kind, member, value, score).
+    member's score.  Columns: (seq, key, kind, member, value, score).  ``days`` and
+    ``products`` hold the counts (``orders``) from which they go on.
     """
     facts = with_group_name(named_facts)
-    day = running_counts(facts, ["day"], out="_day_count", block=block)
-    both = running_counts(day, ["day", "product_name"], out="_product_count", block=block)
+    day = running_counts(facts, ["day"], out="_day_count", block=block, start=days)
+    both = running_counts(day, ["day", "product_name"], out="_product_count", block=block, start=products)
     total = both.select("seq", F.lit("all_count").alias("key"), F.lit("STRING").alias("kind"),
                         F.lit(None).cast("string").alias("member"),
                         F.col("_day_count").cast("string").alias("value"),

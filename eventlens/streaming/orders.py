@@ -13,10 +13,12 @@ from eventlens.functions.time import utc_day_of_ms
 from eventlens.operators import counters, enrich
 from eventlens.operators import changes as ops
 from eventlens.operators import sinks
+from eventlens.operators.board import board_writes
 from eventlens.sources.changes import decode_change_feed, live_envelopes
 from eventlens.sources.files import read_table
 from eventlens.streaming import schemas
 from eventlens.streaming.landing import run_changes
+from eventlens.streaming.outbox import Outbox
 from eventlens.streaming.runner import (
     StreamDirs, latest_state, read_batches, read_state, write_batch,
 )
@@ -36,21 +38,31 @@ def _scoped(summary: DataFrame, scope: str) -> DataFrame:
 
 
 def live_counters(spark: SparkSession, source_dir: str, dirs: StreamDirs, kv: DataFrame,
-                  ttl: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                  ttl: str = "2 days", max_files_per_trigger: int | None = None,
+                  client: Callable | None = None) -> DataFrame:
     """Daily order counters ('all' per day, 'product' per day and looked-up name).
 
     The counters live in a state table carried from batch to batch; each
     batch publishes the counters it changed.  An entry expires ``ttl`` after
-    its last write, measured on the feed's ``ts_ms``.  Returns the final
+    its last write, measured on the feed's ``ts_ms``.  The named changes are
+    written to ``enriched``, and both counters after every single change to the
+    outbox, which ``client`` sends to a key-value store.  Returns the final
     counters (day, scope, product_name, orders).
     """
-    ttl_ms = duration_us(ttl) // 1000
+    ttl_ms, outbox = duration_us(ttl) // 1000, Outbox(dirs, client)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        facts = counters.with_group_name(enrich.lookup_enrich(_order_item_facts(batch), kv)).persist()
+        # Snapshot rows without a log position come before all changes.
+        items = _order_item_facts(batch).withColumn("seq", F.coalesce("seq", F.lit(0)))
+        facts = counters.with_group_name(enrich.lookup_enrich(items, kv)).persist()
         summary = _scoped(counters.batch_summary(facts, ["day"]), "all").unionByName(
             _scoped(counters.batch_summary(facts, ["day", "product_name"]), "product"))
-        prev = read_state(spark, dirs.state("counters"), batch_id, COUNTER_SCHEMA).alias("p")
+        counted = read_state(spark, dirs.state("counters"), batch_id, COUNTER_SCHEMA)
+        write_batch(facts, dirs.output("enriched"), batch_id)
+        outbox.publish(counters.counter_mutations(
+            facts, days=counted.where("scope = 'all'"), products=counted.where("scope = 'product'"))
+            .withColumns({"op": F.lit("SET"), "pos": F.col("seq")}), batch_id)
+        prev = counted.alias("p")
         s = summary.alias("s")
         on = ((F.col("p.day") == F.col("s.day")) & (F.col("p.scope") == F.col("s.scope"))
               & F.col("p.product_name").eqNullSafe(F.col("s.product_name")))
@@ -91,33 +103,40 @@ BOARD_SCHEMA = schemas.BOARD
 
 
 def rename_following_board(spark: SparkSession, source_dir: str, dirs: StreamDirs,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, client: Callable | None = None) -> DataFrame:
     """Daily order board labelled by end-of-day product names, from both feeds as streams.
 
-    Facts and product changes are kept per batch; each batch recomputes the
-    board from the earliest day its facts or product changes can affect, so
-    the result does not depend on which batch a change arrives in.  Returns
-    the final board (day, product_name, orders).
+    Facts are kept by day.  Each batch recomputes, and reads, the days of its
+    facts and those that its product changes can affect: the day of a change
+    and later ones.  So the result does not depend on which batch a change
+    arrives in.  ``client``
+    gets the scores that a batch changed, and the whole day's board with its
+    expiry after a rename.  Returns the final board (day, product_name, orders).
     """
+    outbox = Outbox(dirs, client)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_change_feed(batch).persist()
         facts = enrich.order_facts(ops.filter_tables(decoded, "shop.order_items"))
         products = ops.filter_tables(decoded, "shop.product").select(*CHANGE_SCHEMA.names)
-        write_batch(facts.select(*FACT_SCHEMA.names), dirs.state("facts"), batch_id)
+        write_batch(facts.select(*FACT_SCHEMA.names), dirs.state("facts"), batch_id, by=("day",))
         write_batch(products, dirs.state("products"), batch_id)
-        firsts = (facts.select(F.min("day").alias("d"))
-                  .unionByName(products.select(F.min(utc_day_of_ms(F.col("ts_ms"))).alias("d"))))
-        from_day = firsts.agg(F.min("d")).first()[0]
-        decoded.unpersist()
-        if from_day is None:
+        days = [row["day"] for row in facts.select("day").distinct().collect()]
+        renamed_from = products.agg(F.min(utc_day_of_ms(F.col("ts_ms")))).first()[0]
+        if not days and renamed_from is None:
+            decoded.unpersist()
             write_batch(spark.createDataFrame([], BOARD_SCHEMA), dirs.output("board"), batch_id)
             return
-        all_facts = read_batches(spark, dirs.state("facts"), FACT_SCHEMA).where(F.col("day") >= F.lit(from_day))
+        affected = F.col("day").isin(days) | (F.col("day") >= F.lit(renamed_from) if renamed_from else F.lit(False))
+        all_facts = read_batches(spark, dirs.state("facts"), FACT_SCHEMA).where(affected)
         history = enrich.name_history(read_batches(spark, dirs.state("products"), CHANGE_SCHEMA))
         labelled = enrich.end_of_day_labels(all_facts.select(*FACT_SCHEMA.names), history)
         board = counters.final_counts(labelled, ["day", "product_name"])
         write_batch(board.select(*BOARD_SCHEMA.names), dirs.output("board"), batch_id)
+        written = read_state(spark, dirs.output("board"), batch_id + 1, BOARD_SCHEMA)
+        outbox.publish(board_writes(written, enrich.end_of_day_labels(facts, history),
+                                    enrich.renames(history), products), batch_id)
+        decoded.unpersist()
 
     run_changes(spark, source_dir, dirs, process, max_files_per_trigger=max_files_per_trigger)
     batch = StructField("batch", LongType())

@@ -82,9 +82,9 @@ class StreamDirs:
             delete(df.sparkSession, f"{self.state(name)}/batch={written.pop(0)}")
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of ``base``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+def write_batch(df: DataFrame, base: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as batch ``batch_id`` of ``base``, in folders ``by`` column, replacing an earlier attempt."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{base}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
