@@ -23,6 +23,16 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+# What lies between two number literals of a JSON text, strings included, and the next number.
+_TO_NEXT_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+                   r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
+
+
+def quote_numbers(json_text: Column) -> Column:
+    """JSON text with each number literal as a string, so that ``12.50`` is read as written."""
+    return F.regexp_replace(json_text, _TO_NEXT_NUMBER, '$1"$2"')
+
+
 def json_integer(value: Column, kind: str = "bigint") -> Column:
     """Integer from a variant JSON value: a JSON integer or a string of digits.
 

@@ -5,7 +5,7 @@ the well-formed rows (or fails the job on the first malformed one with
 ``on_error='fail'``) and ``rejected`` gives the quarantine rows.
 """
 
-from eventlens.sources.files import read_table, read_raw_table, read_text_lines, spread, accepted, rejected
+from eventlens.sources.files import read_table, read_raw_table, read_numbered_lines, spread, accepted, rejected
 from eventlens.sources.behavior import parse_behavior_lines, ingest_behavior_log
 from eventlens.sources.access import parse_access_lines, ingest_access_log
 from eventlens.sources.logins import parse_login_events, ingest_login_events
@@ -16,7 +16,7 @@ from eventlens.sources.changes import (
 )
 
 __all__ = [
-    "read_table", "read_raw_table", "read_text_lines", "spread", "accepted", "rejected",
+    "read_table", "read_raw_table", "read_numbered_lines", "spread", "accepted", "rejected",
     "parse_behavior_lines", "ingest_behavior_log",
     "parse_access_lines", "ingest_access_log",
     "parse_login_events", "ingest_login_events",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.functions.numbers import strict_int, strict_long
-from eventlens.sources.files import accepted
+from eventlens.sources.files import accepted, read_numbered_lines, rejected
 
 BEHAVIOR_COLUMNS = ["log_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -48,6 +48,18 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
+def import_behavior_files(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Typed rows of a behaviour log in text files, each with its ``line_no``.
+
+    Malformed lines go to the Parquet table ``quarantine`` with number, text and error.
+    """
+    parsed = parse_behavior_lines(read_numbered_lines(spark, path).withColumnRenamed("line_no", "log_offset"))
+    if quarantine:
+        (rejected(parsed, ["log_offset", "line"]).withColumnRenamed("log_offset", "line_no")
+         .write.mode("errorifexists").parquet(quarantine))
+    return accepted(parsed, BEHAVIOR_COLUMNS).withColumnRenamed("log_offset", "line_no")
+
+
 def ingest_behavior_log(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Typed behaviour rows of the well-formed lines (one per line, repeats kept)."""
     return accepted(parse_behavior_lines(lines), BEHAVIOR_COLUMNS, on_error)

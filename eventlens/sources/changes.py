@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from eventlens.functions.numbers import quote_numbers
 from eventlens.sources.files import accepted
 
 ENVELOPE_COLUMNS = ["topic", "key", "value", "seq"]
@@ -93,8 +94,17 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("value"), _ENVELOPE_SCHEMA)
     image_type = "map<string,string>"
-    before = F.try_variant_get(env["before"], "$", image_type)
-    after = F.try_variant_get(env["after"], "$", image_type)
+    # Parsed numbers lose trailing zeros and exponents; where there may be any, a second parse reads them as text.
+    written = F.from_json(F.when(F.col("value").rlike(r"[0-9][.eE]"), quote_numbers(F.col("value"))),
+                          f"before {image_type}, after {image_type}")
+
+    def image(name: str) -> Column:
+        parsed = F.try_variant_get(env[name], "$", image_type)
+        exact = F.transform_values(parsed, lambda k, v: F.when(
+            v.rlike(r"^-?[0-9]"), F.coalesce(F.try_element_at(written[name], k), v)).otherwise(v))
+        return F.when(written.isNotNull(), exact).otherwise(parsed)
+
+    before, after = image("before"), image("after")
     ts_ms = F.try_variant_get(env["ts_ms"], "$", "bigint")
     op = env["op"]
     kind = F.lit(None).cast("string")

@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from eventlens.operators.files import exists
+
+
+# Tables that hold the lines of a log, with their number and text columns.
+LOGS = {"behavior_log": ("log_offset", "line"), "access_log": ("log_offset", "line"), "text_lines": ("line_no", "line"),
+        "login_events": ("log_offset", "payload"), "page_events": ("log_offset", "payload")}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A log can also be the text file or folder of text files ``<name>.log``.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if name in LOGS and exists(spark, f"{path}.log"):
+        return read_numbered_lines(spark, f"{path}.log").toDF(*LOGS[name])
+    return spark.read.parquet(f"{path}.parquet")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 0) and ``line`` of text files that follow each other in name order.
+
+    Only a line feed ends a line; a carriage return before it is dropped. Files can
+    be compressed. Every task numbers its own part of a file, and one count per
+    part says where it starts, so no lines are sorted or sent to one task.
+    """
+    part = ["_metadata.file_name", "_metadata.file_block_start"]
+    # Rows of one part are read one after another by one task, and so have consecutive ids.
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.struct(*part).alias("part"), F.monotonically_increasing_id().alias("id"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+    parts = lines.groupBy("part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return lines.join(starts, "part").select((F.col("start") + F.col("id") - F.col("first")).alias("line_no"), "line")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -28,12 +58,6 @@ def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return spread(read_table(spark, tables_dir, name))
 
 
-def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """One row per line of the text files at ``path`` (column ``line``)."""
-    reader = spark.readStream if stream else spark.read
-    return reader.text(path).withColumnRenamed("value", "line")
-
-
 def accepted(parsed: DataFrame, columns: list[str], on_error: str = "quarantine") -> DataFrame:
     """Well-formed rows of a parsed input, projected to ``columns``.
 
