@@ -64,6 +64,8 @@ JOBS: dict[str, Job] = {
                          "visit entries with no further view in time", PAGES),
     "bounce_rate_hourly": Job(patterns.bounce_rate_hourly, ("page_events",), "hourly bounce share", PAGES),
     "read_change_feed": Job(changes.read_change_feed, FEEDS, "envelopes from a start position"),
+    "copy_new_changes": Job(changes.copy_new_changes, FEEDS,
+                            "envelopes since the last run, added to the copy that --set copied=DIR names"),
     "decode_change_feed": Job(changes.decode_change_feed, FEEDS, "typed change rows", CHANGES),
     "filter_change_tables": Job(changes.filter_change_tables, FEEDS, "changes of listed tables", CHANGES),
     "document_actions": Job(changes.document_actions, FEEDS, "search-index actions", CHANGES),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventlens.operators import changes as ops
+from eventlens.sources.position import FeedCopy
 from eventlens.sources import decode_change_feed as decode, live_envelopes, read_change_feed as read_feed, read_raw_table
 
 FEED_TABLES = ("order_changes", "product_changes")
@@ -21,6 +22,11 @@ def read_change_feed(spark: SparkSession, tables_dir: str, startup: str = "initi
     return read_feed(*feeds(spark, tables_dir), startup=startup, start=start)
 
 
+def copy_new_changes(spark: SparkSession, tables_dir: str, copied: str) -> DataFrame:
+    """Add the envelopes that came since the last run to the copy at ``copied``; returns these."""
+    return FeedCopy(spark, copied).advance(dict(zip(FEED_TABLES, feeds(spark, tables_dir))))
+
+
 def live_changes(spark: SparkSession, tables_dir: str, names=FEED_TABLES, startup: str = "initial",
                  start: int = 0) -> DataFrame:
     """Envelopes of the named feeds from a start position, copies not yet removed."""

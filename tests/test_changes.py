@@ -197,3 +197,20 @@ def test_names_follow_a_product_that_changes_thousands_of_times(spark):
     named = {r["seq"]: r["product_name"] for r in enrich.changelog_enrich(facts, changes.unionByName(more)).collect()}
     name = lambda change: f"n{change}" if change % 7 else "null"
     assert named == {**{i: name(i * 977 // 10_000) for i in range(3000)}, -1: name(4999), -2: "null", -3: "later", -4: "null", -5: "null"}
+
+
+def test_a_second_run_reads_only_later_envelopes(spark, odd_dir, scratch_dir, monkeypatch):
+    from eventlens.sources import read_table
+    from eventlens.sources.position import FeedCopy
+    feed, copy = read_table(spark, odd_dir, "order_changes"), FeedCopy(spark, f"{scratch_dir}/copy")
+    whole = changes.read_feed(feed)
+    snapshot = spark.createDataFrame([("t", "k", "v", None)], feed.schema)
+    early = feed.where("seq <= 900").unionByName(snapshot)
+    assert copy.advance({"orders": early}).count() == whole.where("seq <= 900").count() + 1
+    monkeypatch.setattr("eventlens.sources.position.write_text", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(OSError):
+        copy.advance({"orders": feed.unionByName(snapshot)})
+    monkeypatch.undo()
+    assert copy.advance({"orders": feed.unionByName(snapshot)}).count() == whole.where("seq > 900").count()
+    assert copy.advance({"orders": feed}).count() == 0
+    same_rows(plain(copy.read()), plain(whole.unionByName(snapshot)))
