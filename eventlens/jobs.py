@@ -95,6 +95,11 @@ JOBS: dict[str, Job] = {
     "apply_scores": Job(orders.apply_scores, ("order_changes", "kv_export"), "final product board"),
     "apply_expiry": Job(orders.apply_expiry, FEEDS, "product board key at an instant, with expiry"),
     "visits": Job(patterns.visits, ("page_events",), "page views grouped into visits", PAGES),
+    "account_break_ins": Job(patterns.account_break_ins, ("login_events",), "logins that succeed right after failures", LOGINS),
+    "page_flow": Job(patterns.page_flow, ("page_events",), "which page follows which in a visit", PAGES),
+    "user_retention": Job(traffic.user_retention, ("behavior_log",), "returning visitors by first day", BEHAVIOR),
+    "order_lines_wide": Job(catalog.order_lines_wide, FEEDS, "current order lines with order and product", CHANGES),
+    "unlogged_changes": Job(catalog.unlogged_changes, (*FEEDS, "user_changes"), "edits that the change logs missed"),
     "purchase_funnel": Job(traffic.purchase_funnel, ("behavior_log",), "viewed, kept and bought items per category",
                            BEHAVIOR),
     "product_history": Job(catalog.product_history, ("product_changes",), "product versions and when they were valid"),

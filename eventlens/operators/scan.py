@@ -131,3 +131,17 @@ def last_before(rows: DataFrame, changes: DataFrame, key: str, at: str, out: str
                .where("_carried is not null"))
     return (merged.withColumn("_value", F.last("_value", ignorenulls=True).over(inside)).where("_row is not null")
             .join(carried, ["_key", "_blk"], "left").select("_row.*", F.coalesce("_value", "_carried").alias(out)))
+
+
+def numbered(rows: DataFrame, key: str, order: list[str], ts: str, bucket_us: int, out: str = "position") -> DataFrame:
+    """Add ``out``: each row's place (from 1) within its ``key``, in ``order``, which begins with ``ts``.
+
+    Rows are numbered per bucket of time; one count a bucket says where the next begins.
+    """
+    rows = rows.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(bucket_us)))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+              .select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order))
+    return (rows.withColumn("_place", place).join(starts, [key, "_bucket"])
+            .withColumn(out, F.col("_start") + F.col("_place")).drop("_bucket", "_start", "_place"))

@@ -179,3 +179,18 @@ def unique_visitors_early(views: DataFrame, size: str = "1 hour", every: str = "
     return (ticks.join(arrivals, ["window_end", "_tick"], "left")
             .select("window_end", F.timestamp_micros(F.col("_tick")).alias("as_of"),
                     F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(w).cast("bigint").alias("visitors")))
+
+
+def retention(views: DataFrame, user: str = "user_id") -> DataFrame:
+    """Of the users first seen on each UTC day, how many return on later days.
+
+    Columns: (first_day, days_later, users, returned, share); days without any return have no row.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    seen = views.select(user, day.alias("day")).distinct()
+    first = seen.groupBy(user).agg(F.min("day").alias("first_day"))
+    returned = (seen.join(first, user).groupBy("first_day", F.datediff("day", "first_day").alias("days_later"))
+                .agg(F.count("*").alias("returned")))
+    users = returned.where("days_later = 0").select("first_day", F.col("returned").alias("users"))
+    return returned.join(users, "first_day").select(
+        "first_day", "days_later", "users", "returned", (F.col("returned") / F.col("users")).alias("share"))

@@ -109,3 +109,8 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str, n: int = 5, size: str
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, how many viewed items the same user then sets aside and buys."""
     return funnel.purchase_funnel(behavior_events(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new visitors that return on later days."""
+    return traffic.retention(page_view_events(spark, tables_dir))

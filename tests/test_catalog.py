@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, timezone
+from datetime import date, timedelta, timezone
 from decimal import Decimal
 
 import pytest
@@ -149,3 +149,75 @@ def test_purchase_funnel(spark, tables):
                 totals[view[3]][i] += bool(met)
     assert any(t[2] for t in totals.values())
     same_rows(plain(traffic.purchase_funnel(spark, tables)), [(c, *t, t[2] / t[0]) for c, t in totals.items()])
+
+
+def test_break_ins(spark, tables):
+    by_user = defaultdict(list)
+    for r in patterns.ingest_login_events(spark, tables).collect():
+        by_user[r["user_name"]].append((r["ts"], r["login_id"], r["login_status"]))
+    want = []
+    for user, attempts in by_user.items():
+        attempts.sort()
+        for i, (ts, login, status) in enumerate(attempts):
+            run = i
+            while run and attempts[run - 1][2] == 1:
+                run -= 1
+            close = i - run >= 3 and attempts[i - 1][0] - attempts[i - 3][0] < timedelta(seconds=10)
+            if status == 0 and close and ts - attempts[i - 1][0] < timedelta(seconds=10):
+                want.append((login, user, ts, i - run, attempts[run][0]))
+    assert want
+    same_rows([tuple(r) for r in patterns.account_break_ins(spark, tables).collect()], want)
+
+
+def test_page_flow(spark, tables):
+    views, moves = defaultdict(list), Counter()
+    for r in patterns.ingest_page_events(spark, tables).collect():
+        views[r["mid"]].append((r["ts"], r["seq"], r["page_id"] or "", not r["last_page_id"]))
+    for seen in views.values():
+        seen.sort()
+        for view, after in zip(seen, seen[1:] + [None]):
+            moves[view[2], None if after is None or after[3] else after[2]] += 1
+    total = Counter()
+    for (page, _), n in moves.items():
+        total[page] += n
+    same_rows(plain(patterns.page_flow(spark, tables)), [(*k, n, n / total[k[0]]) for k, n in moves.items()])
+
+
+def test_user_retention(spark, tables):
+    days = defaultdict(set)
+    for r in traffic.page_view_events(spark, tables).collect():
+        days[r["user_id"]].add(r["ts"].date())
+    returned = Counter((min(seen), (day - min(seen)).days) for seen in days.values() for day in seen)
+    same_rows(plain(traffic.user_retention(spark, tables)),
+              [(first, later, returned[first, 0], n, n / returned[first, 0]) for (first, later), n in returned.items()])
+
+
+def test_order_lines_wide(spark, tables):
+    def current(feed, table, key):
+        last = {c["row"][key]: c for c in changes(spark, tables, feed, table)}
+        return {k: c["row"] for k, c in last.items() if c["op"] != "DELETE"}
+    orders, products = current("order_changes", "shop.orders", "order_id"), current("product_changes", "shop.product", "product_id")
+    number, want = lambda v: None if v is None else int(v), []
+    for line in order_lines(spark, tables):
+        order, product = orders.get(line["order_id"], {}), products.get(line["product_id"], {})
+        known = line["price"] is not None and line["sku_num"] is not None
+        want.append((int(line["id"]), number(line["order_id"]), number(order.get("user_id")), order.get("province"),
+                     order.get("status"), line["product_id"], product.get("product_name"), number(product.get("category_id")),
+                     number(line["sku_num"]), line["price"], Decimal(line["price"]) * int(line["sku_num"]) if known else None))
+    same_rows(plain(catalog.order_lines_wide(spark, tables)), want)
+
+
+def test_unlogged_edits(spark):
+    rows = [("INSERT", True, None, {"a": "1"}), ("UPDATE", False, {"a": "2", "b": None}, {"a": "3"}), ("UPDATE", False, None, {"a": "4"}),
+            ("DELETE", False, {"a": "4"}, None), ("INSERT", False, None, {"a": "5"}), ("INSERT", False, None, {"a": "6"}),
+            ("DELETE", False, {"a": "6"}, None), ("UPDATE", False, {"c": "7"}, {"c": "7"}), ("INSERT", True, None, {"a": "8"})]
+    frame = spark.createDataFrame([("s", "t", "k", seq, *r) for seq, r in enumerate(rows)], "db string, tbl string, key string, "
+                                  "seq long, op string, snapshot boolean, before map<string,string>, after map<string,string>")
+    found = [tuple(r) for r in ops.unlogged_edits(frame.repartition(3)).collect()]
+    assert sorted(found) == [("t", 1, "a", "k", "changed", "1", "2"), ("t", 5, "a", "k", "removed", "5", None),
+                             ("t", 7, "c", "k", "added", None, "7")]
+
+
+def test_unlogged_changes_of_a_mass_correction(spark, tables):
+    found = catalog.unlogged_changes(spark, tables).collect()
+    assert {(r["tbl"], r["column_name"]) for r in found} >= {("users", "province")}
