@@ -56,7 +56,7 @@ def _record(kind: Column | str, record_id: Column, headers: list[Column], block:
     kind = F.lit(kind) if isinstance(kind, str) else kind
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), record_id,
-        F.date_format(F.current_timestamp(), "'\r\nWARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z\r\n'"), *headers,
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'\r\nWARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z\r\n'"), *headers,
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block)
 
 

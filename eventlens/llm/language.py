@@ -105,16 +105,16 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndar
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
     running = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
-    every, came_from = np.arange(scores.shape[1], dtype=np.int8), []
+    every, came_from = np.arange(scores.shape[1], dtype=np.int16), []
     best = np.zeros((len(sizes), scores.shape[1]), np.float64)
     for step, n in enumerate(running):
         now = best[:n]
         top = now.argmax(axis=1)
         switched = now[np.arange(n), top] - penalty
         stays = now >= switched[:, None]
-        came_from.append(np.where(stays, every, top[:, None].astype(np.int8)))
+        came_from.append(np.where(stays, every, top[:, None].astype(np.int16)))
         best[:n] = np.where(stays, now, switched[:, None]) + scores[starts[:n] + step]
-    path, at = np.zeros(len(scores), np.int8), best.argmax(axis=1)
+    path, at = np.zeros(len(scores), np.int16), best.argmax(axis=1)
     for step in range(len(running) - 1, -1, -1):
         n = running[step]
         path[starts[:n] + step] = at[:n]

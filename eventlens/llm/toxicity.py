@@ -59,7 +59,9 @@ class Transducer:
 
 
 #: Applied in this order to a clause's weights.
-MODIFIERS = (Transducer(TARGETS, 1.25, 6), Transducer(NEGATIONS, 0.5, 2), Transducer(REPORTS, 0.6, 12))
+MODIFIERS = (Transducer(TARGETS, 1.25, 6), Transducer(NEGATIONS, 0.3, 3), Transducer(REPORTS, 0.3, 12))
+#: A word of this weight is about a hundred times as frequent in toxic texts; it is not there by chance.
+CERTAIN = 4.5
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class Grammar:
     """Weights are log-likelihood ratios; the two priors are log-odds of a toxic text.
 
     A stem stands for all words that begin with it. Texts of more than
-    ``usual_words`` hold some matches by chance, so these weigh less there.
+    ``usual_words`` hold some matches by chance, so uncertain ones weigh less there.
     """
     insults: dict[str, float]
     prior: float
@@ -87,13 +89,17 @@ class Grammar:
         return next((self.stems[word[:n]] for n in range(STEM, len(word) + 1) if word[:n] in self.stems), 0.0)
 
     def score(self, text: str) -> tuple[float, int]:
-        """Probability that the text is toxic, and the number of clauses that matched."""
+        """Probability that the text is toxic, and the number of clauses that matched.
+
+        Every clause ends in a state: an insult or threat, or one that is only
+        denied or reported. Of the latter the strongest counts, however many there are.
+        """
         text = text.lower()
         present = set(find_words(text))
         if not (any(map(self.weight, present)) or (present & THREATS and present & TARGETS)):
             return _logistic(self.prior_without_match), 0
         best: dict[str, float] = {}
-        matched = length = 0
+        matched = length = softened = 0
         for clause in split_clauses(text):
             words = find_words(clause)
             length += len(words)
@@ -101,15 +107,19 @@ class Grammar:
             weights = [self.weight(w) or (self.threat if aimed and w in THREATS else 0.0) for w in words]
             if any(weights):
                 matched += 1
+                plain = weights
                 for modify in MODIFIERS:
                     weights = modify(words, weights)
-                for word, weight in zip(words, weights):
-                    if weight > best.get(word, 0.0):
+                for word, before, weight in zip(words, plain, weights):
+                    if weight < before:
+                        softened = max(softened, weight)
+                    elif weight > best.get(word, 0.0):
                         best[word] = weight
         if not matched:
             return _logistic(self.prior_without_match), 0
         chance = math.log(max(1.0, length / self.usual_words))
-        return _logistic(self.prior + sum(max(0.0, weight - chance) for weight in best.values())), matched
+        total = sum(weight if weight >= CERTAIN else max(0.0, weight - chance) for weight in [*best.values(), softened])
+        return _logistic(self.prior + total), matched
 
 
 def _logistic(x: float) -> float:
@@ -202,8 +212,7 @@ def sample_by_wording(documents: DataFrame, labels: DataFrame, max_rows: int, gr
              .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("label")))
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     if known.count() > max_rows:
-        found = texts.select("doc_id", F.substring("text", 1, 2000).alias("text")).mapInArrow(
-            wording, "doc_id long, wording string")
+        found = texts.mapInArrow(wording, "doc_id long, wording string")
         known = stored(known.join(found.groupBy("doc_id").agg(F.min("wording").alias("wording")), "doc_id"), "wordings")
         sizes = {r["wording"]: r["count"] for r in known.groupBy("wording").count().orderBy(
             F.desc("count"), "wording").limit(groups).collect()}

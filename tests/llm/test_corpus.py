@@ -303,3 +303,29 @@ def test_signatures_miss_no_similar_sets():
     assert similar.any() and not (similar & ~found).any()
     strangers = [np.unique(rng.integers(-2**62, 2**62, 500)) for _ in range(20)]
     assert not jaccard.may_have_partner(np.array([500] * 20), [jaccard.signature(s) for s in strangers], 80).any()
+
+
+def test_reported_and_denied_insults_stay_below_the_threshold():
+    grammar = toxicity.Grammar({"oaf": 7.2, "dolt": 7.2}, prior=-2.0, prior_without_match=-4.0, usual_words=400)
+    mild = ["She is not an oaf.", "He said that she was called an oaf.", "He said oaf. They wrote dolt. She is no dolt!"]
+    assert all(grammar.score(text)[0] < 0.7 for text in mild)
+    assert all(grammar.score(text)[0] > 0.7 for text in ["What an oaf.", "He said oaf. She is a dolt.", "oaf " + "calm day. " * 50_000])
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    letters = "abcdefghijklm"
+    words = [f"{a}{b}{a}{a}{b}" for a in letters for b in letters][:140]
+    docs = frame(spark, [f"{w} " * 5 for w in words], lang=words)
+    found = language.identify(docs, language.learn_profiles(docs)).collect()
+    assert all(r["lang_pred"] == words[r["doc_id"]] for r in found)
+
+
+@pytest.mark.parametrize("texts, languages, kept", [
+    ([], None, set()), ([None, "", "12 !?"], None, set()), (["", "Some text", "Some text", "word " * 60_000], None, {1, 3}),
+    (["", "Some text", "другой текст", "word " * 60_000], "xx", {1, 2, 3})])
+def test_every_pipeline_stage_takes_odd_documents(spark, texts, languages, kept):
+    import corpus_pipeline
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/pipeline-test-{random.random()}"
+    frame(spark, texts, lang=[languages] * len(texts)).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == kept
