@@ -62,6 +62,8 @@ STREAMS = {
     "sync_to_search_index": ("eventlens.streaming.sync", "sync_documents"),
     "sync_to_kv_hashes": ("eventlens.streaming.sync", "sync_hashes"),
     "order_leaderboard_changelog": ("eventlens.streaming.orders", "rename_following_board"),
+    "live_order_counters": ("eventlens.streaming.orders", "count_live_orders"),
+    "refreshing_lookup": ("eventlens.streaming.orders", "name_live_orders"),
     "login_failure_alerts": ("eventlens.streaming.patterns", "failure_alerts"),
     "bounce_alerts": ("eventlens.streaming.patterns", "detect_bounces"),
     "ordered_logins": ("eventlens.streaming.patterns", "release_logins"),

@@ -48,7 +48,7 @@ def pruned_top_n(rows: DataFrame, key: str, n: int, size: str, slide: str, group
     omitted).
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    if size_us == slide_us:  # windows that do not overlap share nothing to prune by
+    if size_us % slide_us or size_us == slide_us:  # such windows share no whole chunks to prune by
         counts = sliding_counts(rows, key, size, slide, ts=ts).withColumnRenamed("views", count_name)
         return top_n_per_window(counts, key, n, count_name=count_name, key_descending=key_descending)
     us = F.unix_micros(F.col(ts))

@@ -46,6 +46,13 @@ def decoded_changes(spark: SparkSession, tables_dir: str, names=FEED_TABLES,
     return decode(live_changes(spark, tables_dir, names, startup, start), on_error, unique=True)
 
 
+def table_changes(spark: SparkSession, tables_dir: str, tables: str, names=FEED_TABLES) -> DataFrame:
+    """Typed changes of the named tables only; the JSON of others is not parsed."""
+    parts = F.split("topic", r"\.")
+    named = live_changes(spark, tables_dir, names).withColumns({"db": F.get(parts, 1), "tbl": F.get(parts, 2)})
+    return decode(ops.filter_tables(named, tables), unique=True)
+
+
 def decode_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed change rows of both feeds, malformed envelopes quarantined."""
     return decoded_changes(spark, tables_dir)
@@ -54,13 +61,12 @@ def decode_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_change_tables(spark: SparkSession, tables_dir: str,
                          tables: str = " shop.order_items , shop.cart_.* ") -> DataFrame:
     """Changes of the tables matching a comma-separated list of db.table patterns."""
-    return ops.filter_tables(decoded_changes(spark, tables_dir), tables)
+    return table_changes(spark, tables_dir, tables)
 
 
 def order_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded changes of shop.order_items."""
-    return ops.filter_tables(decoded_changes(spark, tables_dir, ("order_changes",)),
-                             "shop.order_items")
+    return table_changes(spark, tables_dir, "shop.order_items", ("order_changes",))
 
 
 def current_row_image(spark: SparkSession, tables_dir: str,

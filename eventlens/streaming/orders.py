@@ -91,6 +91,16 @@ def live_counters(spark: SparkSession, source_dir: str, dirs: StreamDirs, kv: Da
     return latest_state(spark, dirs.state("counters"), COUNTER_SCHEMA).drop("last_ts")
 
 
+def count_live_orders(spark: SparkSession, source_dir: str, dirs: StreamDirs, **options) -> DataFrame:
+    """Live counters whose names come from the key-value dump beside the feeds."""
+    return live_counters(spark, source_dir, dirs, read_table(spark, source_dir, "kv_export"), **options)
+
+
+def name_live_orders(spark: SparkSession, source_dir: str, dirs: StreamDirs, **options) -> DataFrame:
+    """Order-item changes named from the product hashes, which are reloaded as they age."""
+    return refreshing_enrich(spark, source_dir, dirs, lambda: product_dimension(spark, source_dir), **options)
+
+
 def live_order_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expiring live counters of the order-change table read as a stream."""
     return live_counters(spark, tables_dir, StreamDirs.fresh(spark, "live-counters"),

@@ -83,3 +83,12 @@ def test_a_sent_batch_is_not_sent_again(spark, scratch_dir):
     for _ in range(2):
         Outbox(dirs, Factory(store)).publish(writes, 0)
     assert [m["pos"] for m in accepted(store)] == list(range(5))
+
+
+def test_refreshed_names_equal_a_full_reload(spark, odd_dir, scratch_dir):
+    from eventlens.operators import enrich
+    dirs = StreamDirs(f"{scratch_dir}/names")
+    found = orders.name_live_orders(spark, odd_dir, dirs, max_age="0 seconds")
+    expected = enrich.lookup_enrich(batch_orders.order_facts(spark, odd_dir), orders.product_dimension(spark, odd_dir))
+    assert found.where("product_name is not null").count() > 0
+    same_rows(plain(found), plain(expected.select(found.columns)))

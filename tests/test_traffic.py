@@ -125,3 +125,20 @@ def test_pruned_top_n_equals_full_ranking(spark, tables, n, group):
                             key_descending=True)
     pruned = pruned_top_n(views, "item_id", n, "1 hour", "5 minutes", group=group, key_descending=True)
     same_rows(plain(pruned), plain(full))
+
+
+@pytest.mark.parametrize("slide", ["7 minutes", "40 minutes"])
+def test_hot_items_take_slides_that_do_not_fit_the_window(spark, sf001, slide):
+    from eventlens.operators.traffic import top_n_per_window
+    counts = traffic.sliding_item_views(spark, sf001, slide=slide)
+    same_rows(plain(traffic.hot_items(spark, sf001, slide=slide)), plain(top_n_per_window(counts, "item_id", 3, key_descending=True)))
+
+
+def test_hot_urls_report_lists_the_ranking(spark, sf001):
+    ranked = {}
+    for row in traffic.hot_urls(spark, sf001).orderBy("window_end", "rank").collect():
+        ranked.setdefault(row["window_end"], []).append((row["url"], row["views"]))
+    reports = {r["window_end"]: r["report"] for r in traffic.hot_urls_report(spark, sf001).collect()}
+    assert reports.keys() == ranked.keys()
+    for end, lines in ranked.items():
+        assert all(f"No.{i}: url={url}" in reports[end] and str(n) in reports[end] for i, (url, n) in enumerate(lines, 1))
