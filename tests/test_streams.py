@@ -249,16 +249,17 @@ def envelopes(rows):
 def test_snapshot_rows_without_a_position_all_count(spark, scratch_dir):
     from eventlens.plans import orders as batch_orders
     from eventlens.streaming import orders as so
-    first, second = [(1, "r", None), (2, "r", None), (2, "r", None), (3, "c", 1)], [(1, "r", None), (3, "c", 1), (4, "c", 2), (5, "r", None)]
+    first = [(1, "r", None), (2, "r", None), (2, "r", None), (3, "c", 1), (6, "r", 1)]
+    second = [(1, "r", None), (3, "c", 1), (4, "c", 2), (5, "r", None), (7, "r", 1)]
     source, whole = (tempfile.mkdtemp(prefix="src-", dir=scratch_dir) for _ in range(2))
     pq.write_table(envelopes(first + second), f"{whole}/order_changes.parquet")
-    assert [r["orders"] for r in batch_orders.daily_order_count(spark, whole).collect()] == [5]
+    assert [r["orders"] for r in batch_orders.daily_order_count(spark, whole).collect()] == [7]
     for part, rows in enumerate((first, second)):
         pq.write_table(envelopes(rows), f"{source}/order_changes-{part}.parquet.tmp")
     release([f"{source}/order_changes-{part}.parquet" for part in (0, 1)])
     names = spark.createDataFrame([], "key string, field string, value string")
     got = so.live_counters(spark, source, StreamDirs(f"{scratch_dir}/snapshot"), names, max_files_per_trigger=1)
-    assert {(r["scope"], r["orders"]) for r in got.collect()} == {("all", 5), ("product", 5)}
+    assert {(r["scope"], r["orders"]) for r in got.collect()} == {("all", 7), ("product", 7)}
 
 
 def test_what_was_delivered_stays_a_few_intervals(spark, scratch_dir):
