@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.shared import stored
