@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.operators import sinks
-from eventlens.operators.files import children, delete, exists, read_text, size_of, write_text
+from eventlens.operators.files import children, delete, read_text, size_of, write_text
 
 
 @dataclass(frozen=True)
