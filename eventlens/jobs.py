@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
                                  "distinct visitors per hour at every five minutes", BEHAVIOR),
     "unique_visitors_report": Job(traffic.unique_visitors_report, ("behavior_log",),
                                   "running distinct visitors per hour every five minutes", BEHAVIOR),
+    "item_recommendations": Job(traffic.item_recommendations, ("behavior_log",),
+                                "ten new items for each visitor", BEHAVIOR),
     "approx_unique_visitors": Job(traffic.approx_unique_visitors, ("behavior_log",),
                                   "estimated distinct visitors per hour", BEHAVIOR),
     "ingest_login_events": Job(patterns.ingest_login_events, ("login_events",), "typed login attempts", LOGINS),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventlens.operators import funnel, reports, traffic
+from eventlens.operators import funnel, recommend, reports, traffic
 from eventlens.operators.topn import pruned_top_n
 from eventlens.sources import ingest_access_log, ingest_behavior_log, read_raw_table
 
@@ -114,3 +114,10 @@ def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's new visitors that return on later days."""
     return traffic.retention(page_view_events(spark, tables_dir))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
+                         until: str = "2024-03-10T00:00:00Z") -> DataFrame:
+    """``n`` new items for each user, learned from the page views before ``until``."""
+    views = page_view_events(spark, tables_dir).where(F.col("ts") < F.lit(until).cast("timestamp"))
+    return recommend.recommend_items(views, n)
