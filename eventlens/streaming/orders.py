@@ -17,6 +17,7 @@ from eventlens.operators.board import board_writes
 from eventlens.sources.changes import decode_change_feed, live_envelopes
 from eventlens.sources.files import read_table
 from eventlens.streaming import schemas
+from eventlens.streaming.dimension import ProductStore
 from eventlens.streaming.landing import run_changes
 from eventlens.streaming.outbox import Outbox
 from eventlens.streaming.runner import (
@@ -98,7 +99,8 @@ def count_live_orders(spark: SparkSession, source_dir: str, dirs: StreamDirs, **
 
 def name_live_orders(spark: SparkSession, source_dir: str, dirs: StreamDirs, **options) -> DataFrame:
     """Order-item changes named from the product hashes, which are reloaded as they age."""
-    return refreshing_enrich(spark, source_dir, dirs, lambda: product_dimension(spark, source_dir), **options)
+    store = ProductStore(spark, source_dir, dirs.state("store"))
+    return refreshing_enrich(spark, source_dir, dirs, store.refresh, **options)
 
 
 def live_order_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,11 +178,12 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refreshing_enrich(spark: SparkSession, source_dir: str, dirs: StreamDirs,
                       load_dimension: Callable[[], DataFrame], max_age: str = "10 seconds",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order-item facts named from a dimension reloaded when older than ``max_age``.
+    """Order-item facts named from a dimension refreshed when older than ``max_age``.
 
-    The loaded dimension is cached across batches; a batch that finds it
-    older than ``max_age`` (processing time; '0 seconds' reloads every
-    batch) loads it again first.  Returns the enriched facts.
+    The dimension is cached across batches; a batch that finds it older than
+    ``max_age`` (processing time; '0 seconds' means every batch) asks
+    ``load_dimension`` for the current one, which stays cached if it is the
+    same DataFrame.  Returns the enriched facts.
     """
     max_age_s = duration_us(max_age) / 1_000_000
     cached: dict = {"dim": None, "at": 0.0}
@@ -188,9 +191,11 @@ def refreshing_enrich(spark: SparkSession, source_dir: str, dirs: StreamDirs,
     def dimension() -> DataFrame:
         now = time.monotonic()
         if cached["dim"] is None or now - cached["at"] >= max_age_s:
-            if cached["dim"] is not None:
-                cached["dim"].unpersist()
-            cached["dim"] = load_dimension().persist()
+            current = load_dimension()
+            if current is not cached["dim"]:
+                if cached["dim"] is not None:
+                    cached["dim"].unpersist()
+                cached["dim"] = current.persist()
             cached["at"] = now
         return cached["dim"]
 
@@ -207,5 +212,4 @@ def refreshing_enrich(spark: SparkSession, source_dir: str, dirs: StreamDirs,
 
 def refreshing_lookup(spark: SparkSession, tables_dir: str, max_age: str = "10 seconds") -> DataFrame:
     """Order-item changes of the order table read as a stream, named from the refreshed store."""
-    return refreshing_enrich(spark, tables_dir, StreamDirs.fresh(spark, "refreshing-lookup"),
-                             lambda: product_dimension(spark, tables_dir), max_age)
+    return name_live_orders(spark, tables_dir, StreamDirs.fresh(spark, "refreshing-lookup"), max_age=max_age)

@@ -17,7 +17,7 @@ from eventlens.streaming import orders
 from eventlens.streaming.runner import StreamDirs
 from tests.compare import plain, same_rows
 from tests.fake_store import Factory, accepted
-from tests.streams import release, split_table
+from tests.streams import copy_table, release, split_table
 
 DAY = 1_709_510_400_000  # 2024-03-04
 
@@ -92,3 +92,24 @@ def test_refreshed_names_equal_a_full_reload(spark, odd_dir, scratch_dir):
     expected = enrich.lookup_enrich(batch_orders.order_facts(spark, odd_dir), orders.product_dimension(spark, odd_dir))
     assert found.where("product_name is not null").count() > 0
     same_rows(plain(found), plain(expected.select(found.columns)))
+
+
+def test_names_take_only_later_product_changes(spark, odd_dir, scratch_dir):
+    from eventlens.streaming.dimension import ProductStore
+    source = tempfile.mkdtemp(dir=scratch_dir)
+    feed = pq.read_table(f"{odd_dir}/product_changes.parquet").sort_by("seq")
+    copy_table(odd_dir, "kv_export", source)
+
+    def land(rows):
+        pq.write_table(feed.slice(0, rows), f"{source}/product_changes.parquet")
+        spark.catalog.refreshByPath(f"{source}/product_changes.parquet")
+    store = ProductStore(spark, source, f"{scratch_dir}/store")
+    for rows in (feed.num_rows // 3, feed.num_rows // 2, feed.num_rows):
+        land(rows)
+        found = store.refresh()
+        same_rows(plain(found), plain(orders.product_dimension(spark, source)))
+        assert store.refresh() is found
+    changed = store.target.manifest()
+    again = ProductStore(spark, source, f"{scratch_dir}/store")
+    same_rows(plain(again.refresh()), plain(found))
+    assert again.target.manifest() == changed
