@@ -124,8 +124,8 @@ def last_before(rows: DataFrame, changes: DataFrame, key: str, at: str, out: str
     merged = merged.withColumn("_blk", F.floor(F.col("_at") / F.lit(width)))
     order = [F.col("_at"), F.col("_row").isNotNull(), F.col("seq")]
     inside = Window.partitionBy("_key", "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    changed = merged.where("_row is null").groupBy("_key", "_blk").agg(F.max_by("_value", F.struct("_at", "seq")).alias("_last"))
-    blocks = merged.select("_key", "_blk").distinct().join(changed, ["_key", "_blk"], "left")
+    changed_at = F.when(F.col("_row").isNull(), F.struct("_at", "seq"))
+    blocks = merged.groupBy("_key", "_blk").agg(F.max_by("_value", changed_at).alias("_last"))
     earlier = Window.partitionBy("_key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (blocks.select("_key", "_blk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
                .where("_carried is not null"))

@@ -95,7 +95,7 @@ def parse_change_envelopes(envelopes: DataFrame) -> DataFrame:
     env = F.from_json(F.col("value"), _ENVELOPE_SCHEMA)
     image_type = "map<string,string>"
     # Parsed numbers lose trailing zeros and exponents; where there may be any, a second parse reads them as text.
-    written = F.from_json(F.when(F.col("value").rlike(r"[0-9][.eE]"), quote_numbers(F.col("value"))),
+    written = F.from_json(F.when(F.col("value").rlike(r"[:,\[]\s*-?[0-9]+[.eE]"), quote_numbers(F.col("value"))),
                           f"before {image_type}, after {image_type}")
 
     def image(name: str) -> Column:
