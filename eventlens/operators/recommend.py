@@ -1,6 +1,6 @@
 """Item recommendations: items that go with what a user viewed, filled up with popular ones.
 
-An item's score for a user is its share of all viewers, plus the chance that one of the
+An item's score for a user is its share of all viewed items, plus the chance that one of the
 items that the user has viewed leads to it.
 Items go together if users view them shortly after one another more often than
 chance explains. Where the views show no such ties, users get the most popular items.
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from eventlens.session import written
+
 # A view is paired with this many views of the same user that follow it within the hour.
 FOLLOWING_VIEWS = 3
 
@@ -26,23 +28,23 @@ def related_items(views: DataFrame) -> DataFrame:
     """Items viewed together more often than chance explains (item_id, related_id, gain).
 
     ``gain`` is the share of ``related_id`` among the neighbours of ``item_id`` that
-    chance is very unlikely to explain. Only nearby views form pairs, so their number grows with the views, not
-    with the square of a user's history.
+    chance is very unlikely to explain. Only nearby views form pairs, so their
+    number grows with the views, not with the square of a user's history.
     """
     visit = Window.partitionBy("user_id", F.floor(F.unix_seconds("ts") / 3600)).orderBy("ts", "item_id")
     following = F.array(*[F.lead("item_id", k).over(visit) for k in range(1, FOLLOWING_VIEWS + 1)])
     near = views.select("item_id", following.alias("next")).select("item_id", F.explode("next").alias("other"))
     one_way = near.where("item_id != other").groupBy("item_id", "other").agg(F.count("*").alias("n"))
-    pairs = (one_way.select("n", F.explode(F.array(F.struct("item_id", F.col("other").alias("related_id")),
-                                                   F.struct(F.col("other").alias("item_id"),
-                                                            F.col("item_id").alias("related_id")))).alias("p"))
-             .groupBy("p.item_id", "p.related_id").agg(F.sum("n").alias("n")))
+    both_ways = (one_way.select("n", F.explode(F.array(F.struct("item_id", F.col("other").alias("related_id")),
+                                                       F.struct(F.col("other").alias("item_id"),
+                                                                F.col("item_id").alias("related_id")))).alias("p"))
+                 .groupBy("p.item_id", "p.related_id").agg(F.sum("n").alias("n")))
+    pairs = written(both_ways, "item-pairs")
     totals = pairs.groupBy("item_id").agg(F.sum("n").alias("total"))
-    everything = totals.agg(F.sum("total").alias("everything"))
-    expected = F.col("total") * F.col("related_total") / F.col("everything")
+    everything = pairs.agg(F.sum("n")).first()[0] or 1
+    expected = F.col("total") * F.col("related_total") / F.lit(float(everything))
     surprising = (pairs.where("n > 2").join(totals, "item_id")
                   .join(totals.select(F.col("item_id").alias("related_id"), F.col("total").alias("related_total")), "related_id")
-                  .join(F.broadcast(everything))  # one row
                   .withColumn("excess", F.col("n") - expected - MIN_SURPRISE * F.sqrt(expected + 1))
                   .where("excess > 0"))
     best = Window.partitionBy("item_id").orderBy(F.desc("excess"), "related_id")
@@ -88,19 +90,18 @@ def recommend_items(views: DataFrame, n: int = 10) -> DataFrame:
     """``n`` items for every user that the user has not viewed (user_id, rank, item_id).
 
     ``views`` holds (user_id, item_id, ts). Users get fewer items only if no more exist.
+    What is learned is written below ``spark.checkpoint.dir``, so the views are read only twice.
     """
-    seen = views.select("user_id", "item_id").distinct()
-    items = by_popularity(seen)
+    seen = written(views.select("user_id", "item_id").distinct(), "viewed-items")
+    items = written(by_popularity(seen), "items-by-popularity")
     related = related_items(views).join(items.select(F.col("item_id").alias("related_id"), "viewers"), "related_id")
     personal = (seen.join(related, "item_id").groupBy("user_id", F.col("related_id").alias("item_id"))
                 .agg((1 - F.exp(F.sum(F.log1p(-F.col("gain"))))).alias("gain"), F.first("viewers").alias("viewers"))
                 .join(seen, ["user_id", "item_id"], "left_anti"))
     popular = popular_unseen(seen, items, n).withColumn("gain", F.lit(0.0))
-    audience = seen.agg(F.count("*").alias("audience"))
-    score = F.col("viewers") / F.col("audience") + F.col("gain")
+    score = F.col("viewers") / F.lit(float(max(1, seen.count()))) + F.col("gain")
     ranked = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     return (personal.unionByName(popular).groupBy("user_id", "item_id")
             .agg(F.max("gain").alias("gain"), F.max("viewers").alias("viewers"))
-            .join(F.broadcast(audience))  # one row
             .withColumn("score", score).withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= n).select("user_id", "rank", "item_id"))
