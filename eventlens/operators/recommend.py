@@ -19,9 +19,11 @@ FOLLOWING_VIEWS = 3
 MIN_SURPRISE = 4.0
 MAX_RELATED = 20
 
-# Items of equal popularity are numbered in this many buckets, and places listed in runs of this length.
+# Items of equal popularity are numbered in this many buckets.
 TIE_BUCKETS = 64
-PLACES_PER_RUN = 4096
+
+# Viewed items, of all its users together, for which one task finds recommendations.
+VIEWED_PER_TASK = 100_000
 
 
 def related_items(views: DataFrame) -> DataFrame:
@@ -68,22 +70,53 @@ def by_popularity(seen: DataFrame) -> DataFrame:
             .select("item_id", "viewers", (F.col("start") + F.col("k")).alias("place")))
 
 
-def popular_unseen(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most popular items that each user has not viewed (user_id, item_id, viewers).
+def related_lists(related: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per item with the list of items that go with it, at most ``MAX_RELATED`` (item_id, related)."""
+    known = items.select(F.col("item_id").alias("related_id"), "viewers", "place")
+    return (related.join(known, "related_id").groupBy("item_id")
+            .agg(F.collect_list(F.struct(F.col("related_id").alias("item_id"), F.lit(False).alias("viewed"),
+                                         F.log1p(-F.col("gain")).alias("miss"), "viewers", "place")).alias("related")))
+
 
-    A user who viewed v items finds them among the first n + v places.
+def known_places(seen: DataFrame, front: DataFrame, related: DataFrame) -> DataFrame:
+    """Per user, the items they viewed or that go with those (user_id, item_id, viewed, gain, viewers, place).
+
+    Viewed items outside ``front`` are left out. A row without an item, at place 0, begins each user's places.
+    """
+    own = F.struct("item_id", F.lit(True).alias("viewed"), F.lit(0.0).alias("miss"),
+                   F.lit(None).cast("bigint").alias("viewers"), "place")
+    no_item = F.lit(None).cast(seen.schema["item_id"].dataType)
+    start = F.struct(no_item.alias("item_id"), F.lit(False).alias("viewed"), F.lit(0.0).alias("miss"),
+                     F.lit(None).cast("bigint").alias("viewers"), F.lit(0).cast("bigint").alias("place"))
+    found = F.when(F.col("related").isNull(), F.array(own, start)).otherwise(F.concat(F.array(own, start), "related"))
+    return (seen.join(front.select("item_id", "place"), "item_id", "left").join(related, "item_id", "left")
+            .select("user_id", F.explode(found).alias("c")).groupBy("user_id", "c.item_id")
+            .agg(F.max("c.viewed").alias("viewed"), (1 - F.exp(F.sum("c.miss"))).alias("gain"),
+                 F.max("c.viewers").alias("viewers"), F.max("c.place").alias("place"))
+            .where("place is not null"))
+
+
+def unseen_candidates(places: DataFrame, front: DataFrame, n: int) -> DataFrame:
+    """Related items and the ``n`` most popular ones that each user has not viewed (user_id, item_id, viewers, gain).
+
+    The popular ones fill the gaps between a user's known places: at place p, a user who
+    viewed v of the items before it has p - v items left to choose from.
     """
-    last = F.col("viewed") + n
-    runs = F.sequence(F.lit(1).cast("bigint"), last, F.lit(PLACES_PER_RUN).cast("bigint"))
-    run_end = F.least(F.col("run") + PLACES_PER_RUN - 1, F.col("last"))
-    places = (seen.groupBy("user_id").agg(F.count("*").alias("viewed"))
-              .select("user_id", last.alias("last"), F.explode(runs).alias("run"))
-              .select("user_id", F.explode(F.sequence("run", run_end)).alias("place")))
-    taken = seen.join(items, "item_id").select("user_id", "place")
-    first = Window.partitionBy("user_id").orderBy("place")
-    return (places.join(taken, ["user_id", "place"], "left_anti")
-            .withColumn("k", F.row_number().over(first)).where(F.col("k") <= n)
-            .join(items, "place").select("user_id", "item_id", "viewers"))
+    by_place = Window.partitionBy("user_id").orderBy("place")
+    taken = F.count(F.when(F.col("viewed") & (F.col("place") > 0), 1)).over(
+        by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    gaps = (places.withColumn("first", F.col("place") + 1)
+            .withColumn("last", F.least(F.lead("place").over(by_place) - 1, taken + n)))
+    free = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")).otherwise(F.array().cast("array<bigint>"))
+    related = F.when(~F.col("viewed") & (F.col("place") > 0), F.array("place")).otherwise(F.array().cast("array<bigint>"))
+    popular = front.select(F.col("place").alias("choice"), F.col("item_id").alias("popular_id"),
+                           F.col("viewers").alias("popular_viewers"))
+    itself = F.col("choice") == F.col("place")
+    return (gaps.withColumn("choice", F.explode(F.concat(free, related))).join(popular, "choice", "left")
+            .select("user_id", F.when(itself, F.col("item_id")).otherwise(F.col("popular_id")).alias("item_id"),
+                    F.when(itself, F.col("viewers")).otherwise(F.col("popular_viewers")).alias("viewers"),
+                    F.when(itself, F.col("gain")).otherwise(0.0).alias("gain"))
+            .where("viewers is not null"))
 
 
 def recommend_items(views: DataFrame, n: int = 10) -> DataFrame:
@@ -91,17 +124,19 @@ def recommend_items(views: DataFrame, n: int = 10) -> DataFrame:
 
     ``views`` holds (user_id, item_id, ts). Users get fewer items only if no more exist.
     What is learned is written below ``spark.checkpoint.dir``, so the views are read only twice.
+    Users are dealt out by the number of viewed items, so a task's memory does not grow with the views.
     """
     seen = written(views.select("user_id", "item_id").distinct(), "viewed-items")
     items = written(by_popularity(seen), "items-by-popularity")
-    related = related_items(views).join(items.select(F.col("item_id").alias("related_id"), "viewers"), "related_id")
-    personal = (seen.join(related, "item_id").groupBy("user_id", F.col("related_id").alias("item_id"))
-                .agg((1 - F.exp(F.sum(F.log1p(-F.col("gain"))))).alias("gain"), F.first("viewers").alias("viewers"))
-                .join(seen, ["user_id", "item_id"], "left_anti"))
-    popular = popular_unseen(seen, items, n).withColumn("gain", F.lit(0.0))
-    score = F.col("viewers") / F.lit(float(max(1, seen.count()))) + F.col("gain")
+    size = (seen.groupBy("user_id").agg(F.count("*").alias("n"))
+            .agg(F.sum("n").alias("all"), F.max("n").alias("most")).first())
+    total, most = size["all"] or 0, size["most"] or 0
+    # A user who viewed v items finds n others among the first n + v places.
+    front = written(items.where(F.col("place") <= most + n), "front-items")
+    related = written(related_lists(related_items(views), items), "related-items")
+    dealt = seen.repartition(total // VIEWED_PER_TASK + 1, "user_id")
+    score = F.col("viewers") / F.lit(float(max(1, total))) + F.col("gain")
     ranked = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (personal.unionByName(popular).groupBy("user_id", "item_id")
-            .agg(F.max("gain").alias("gain"), F.max("viewers").alias("viewers"))
+    return (unseen_candidates(known_places(dealt, front, related), front, n)
             .withColumn("score", score).withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= n).select("user_id", "rank", "item_id"))

@@ -72,6 +72,21 @@ def test_users_who_saw_nearly_everything_get_the_rest(spark):
     assert lists(recommend_items(views_of(spark, []), 10)) == {}
 
 
+def test_one_task_serves_a_bounded_number_of_users(spark):
+    # Made up: 40,000 users with eight viewed items each. Spark's own setting would give all of them to one task.
+    views = spark.range(320_000).selectExpr("id div 8 as user_id", "id % 8 + id div 8 % 50 as item_id",
+                                            "timestamp_seconds(id % 8 * 7200) as ts")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        tasks = (recommend_items(views, 3).groupBy(F.spark_partition_id().alias("task"))
+                 .agg(F.countDistinct("user_id").alias("users")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r["users"] for r in tasks) == 40_000
+    assert max(r["users"] for r in tasks) <= 15_000
+
+
 def test_places_follow_the_number_of_viewers(spark):
     rows = [(user, item, 0) for item in range(300) for user in range(item % 4 + 1)]
     items = sorted(by_popularity(views_of(spark, rows)).collect(), key=lambda r: r["place"])
