Window streams: sum ranges of windows instead of single windows

Symptom: hot_urls_stream spilled to disk and filled it on a log of one million hits.
Evidence: Every hit was copied into its 120 windows before the counts were shuffled, summed, cached and sorted for the ranking: 79 million rows from 0.9 million, up to 909 MB of execution memory in one task.
Fix: A hit stays one range of windows through the shuffle, the sum and the cache, and becomes one row per window only where counts are written or ranked. The ranking first leaves out counts that cannot reach the top n of their windows.
Effect: at 1 GB of input CPU 1543 -> 675 s, shuffle 4.03 -> 0.37 GB, spill 0.37 -> 0.00 GB, read 6.43 -> 0.98 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 874 -> 235 MB; at 6 GB of input CPU 2903 -> 2019 s, shuffle 5.12 -> 1.40 GB, spill 0.96 -> 0.00 GB, read 10.51 -> 4.97 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 1502 -> 793 s, shuffle 4.03 -> 0.37 GB, spill 0.44 -> 0.00 GB, read 6.43 -> 0.97 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 877 -> 235 MB.

@@ -94,3 +94,25 @@ def top_n_from_panes(panes: DataFrame, key: str, n: int, size_us: int, slide_us:
               .groupBy(F.timestamp_micros(F.col("_e")).alias("window_end"), F.col(key))
               .agg(F.sum("_n").cast("bigint").alias(count_name)))
     return top_n_per_window(counts, key, n, count_name=count_name, key_descending=key_descending)
+
+
+def contenders(ranges: DataFrame, key: str, n: int, size_us: int, slide_us: int) -> DataFrame:
+    """The parts of ``ranges`` that can rank among the top ``n`` of their windows.
+
+    A row (key, _first, _last, _n) gives a key's count in the windows that end from
+    ``_first`` to ``_last``; a key's ranges do not overlap.  In a group of successive
+    windows the ``n`` keys of the largest minimum reach at least the smallest of these
+    minima in every window, so smaller counts cannot rank there.
+    """
+    group_us = slide_us * max(1, size_us // slide_us // 4)
+    groups = F.sequence(_floor(F.col("_first"), group_us), F.col("_last"), F.lit(group_us).cast("bigint"))
+    parts = ranges.select(key, "_first", "_last", "_n", F.explode(groups).alias("_g")).withColumns({
+        "_first": F.greatest("_first", "_g"), "_last": F.least("_last", F.col("_g") + (group_us - slide_us))})
+    minima = (parts.groupBy("_g", key)
+              .agg(F.min("_n").alias("_least"), F.sum(F.col("_last") - F.col("_first") + slide_us).alias("_covered"))
+              .where(F.col("_covered") == group_us))
+    bars = (top_n_per_window(minima, key, n, count_name="_least", window_col="_g").where(F.col("rank") == n)
+            .select("_g", F.col("_least").alias("_bar")))
+    # There is one bar per group of windows, however many rows or keys they hold.
+    return (parts.join(F.broadcast(bars), "_g", "left").where(F.col("_n") >= F.coalesce("_bar", F.lit(0)))
+            .select(*ranges.columns))

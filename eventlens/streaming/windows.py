@@ -9,6 +9,10 @@ order) and drops each row only from its late windows.  Window counts
 accumulate in a small table of open windows per batch, and a window is
 emitted once, as soon as no later row can reach it; the end of the input
 closes the rest.
+
+A row counts in a range of successive windows.  Counts stay such ranges while
+they are shuffled, summed and kept in memory, and become one row per window
+only where they are written or ranked.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.functions.durations import duration_us
 from eventlens.operators.scan import prior_max
 from eventlens.operators.reports import ranked_line, window_reports
+from eventlens.operators.topn import contenders
 from eventlens.operators.traffic import top_n_per_window, unique_visitors_early
 from eventlens.sources.access import parse_access_lines
 from eventlens.sources.behavior import parse_behavior_lines
@@ -31,6 +36,7 @@ from eventlens.streaming.runner import (
 )
 
 CLOCK_SCHEMA = StructType([StructField("max_us", LongType())])
+BLOCK_US = 3_600_000_000  # of one key's windows that a task sums
 
 
 @dataclass
@@ -63,22 +69,46 @@ def with_prior_max(rows: DataFrame, carried: int | None, order: str = "log_offse
 
 
 def window_ends(rows: DataFrame, spec: WindowSpec, group: list[str]) -> DataFrame:
-    """(_end, *group, _n): rows per window end, each row only in windows not late for it.
+    """(*group, _first, _last, _n): rows per range of window ends, each row only in windows not late for it.
 
-    Rows sharing a pane and a first open window are counted together before
-    they are expanded to their windows.
+    Rows sharing a pane and a first open window are counted together.
     """
     size, slide, delay = spec.size_us, spec.slide_us, spec.delay_us
     pane = F.col("_ts_us") - F.pmod(F.col("_ts_us"), F.lit(slide))
     cutoff = F.col("_m") - delay
     first_open = cutoff - F.pmod(cutoff, F.lit(slide)) + slide
     start = F.when(F.col("_m").isNull(), pane + slide).otherwise(F.greatest(pane + slide, first_open))
-    grouped = (rows.groupBy(*[F.col(g) for g in group], pane.alias("_pane"), start.alias("_start"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    ends = F.sequence(F.col("_start"), F.col("_pane") + size, F.lit(slide).cast("bigint"))
-    live = grouped.where(F.col("_start") <= F.col("_pane") + size)
-    return (live.select(*group, "_n", F.explode(ends).alias("_end"))
-            .groupBy("_end", *group).agg(F.sum("_n").cast("bigint").alias("_n")))
+    return (rows.groupBy(*[F.col(g) for g in group], (pane + size - size % slide).alias("_last"), start.alias("_first"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_first") <= F.col("_last")).select(*group, "_first", "_last", "_n"))
+
+
+def each_end(ranges: DataFrame, spec: WindowSpec) -> DataFrame:
+    """One row per window end of every range, as ``_end``."""
+    ends = F.sequence("_first", "_last", F.lit(spec.slide_us).cast("bigint"))
+    return ranges.select(F.explode(ends).alias("_end"), *[c for c in ranges.columns if c not in ("_first", "_last")])
+
+
+def sum_ranges(ranges: DataFrame, spec: WindowSpec, key: str) -> DataFrame:
+    """Sums the counts of a key's ranges; those of the result do not overlap.
+
+    A range adds its count at its first window and takes it back after its last
+    one, and the running sum of both is the count of the windows up to the next
+    change.  Ranges are cut into blocks of time, so a hot key is spread over many tasks.
+    """
+    slide = spec.slide_us
+    block = max(BLOCK_US - BLOCK_US % slide, slide)
+    blocks = F.sequence(F.col("_first") - F.pmod("_first", F.lit(block)), F.col("_last"), F.lit(block).cast("bigint"))
+    cut = ranges.select(key, "_first", "_last", "_n", F.explode(blocks).alias("_blk"))
+    stop = F.least(F.col("_last") + slide, F.col("_blk") + block)
+    changes = cut.select(key, "_blk", F.explode(F.array(
+        F.struct(F.greatest("_first", "_blk").alias("at"), F.col("_n").alias("by")),
+        F.struct(stop.alias("at"), (-F.col("_n")).alias("by")))).alias("_change")).select(key, "_blk", "_change.*")
+    inside = Window.partitionBy(key, "_blk").orderBy("at")
+    return (changes.withColumns({"_n": F.sum("by").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                                 "_next": F.lead("at").over(inside)})
+            .where((F.col("_n") > 0) & (F.col("_next") > F.col("at")))
+            .select(key, F.col("at").alias("_first"), (F.col("_next") - slide).alias("_last"), "_n"))
 
 
 class WatermarkedWindows:
@@ -90,19 +120,20 @@ class WatermarkedWindows:
     clock).  ``mode='count'`` counts rows per (window, key); ``'distinct'``
     counts distinct keys per window; ``'first_seen'`` keeps each key's first
     time per tumbling window and reports cumulative distinct counts at every
-    ``every`` tick.  With ``rank`` set, each batch also writes the top-n of
+    ``every`` tick.  With ``rank`` set, each batch also writes the top ``n`` of
     the windows it closes and their printed report blocks.
     """
 
     def __init__(self, spark: SparkSession, dirs: StreamDirs, key: str, key_type, spec: WindowSpec,
                  parse: Callable[[DataFrame], DataFrame], mode: str = "count",
-                 rank: Callable[[DataFrame], DataFrame] | None = None, every: str = "5 minutes"):
+                 rank: Callable[[DataFrame], DataFrame] | None = None, n: int | None = None,
+                 every: str = "5 minutes"):
         if mode not in ("count", "distinct", "first_seen"):
             raise ValueError("mode must be 'count', 'distinct' or 'first_seen'")
         if mode == "first_seen" and spec.size_us != spec.slide_us:
             raise ValueError("first_seen windows must be tumbling")
         self.spark, self.dirs, self.key, self.spec = spark, dirs, key, spec
-        self.parse, self.mode, self.rank = parse, mode, rank
+        self.parse, self.mode, self.rank, self.n = parse, mode, rank, n
         self.every_us = duration_us(every)
         fields = [StructField("_end", LongType()), StructField(key, key_type)]
         if mode == "count":
@@ -125,9 +156,19 @@ class WatermarkedWindows:
             return (opened.unionByName(hits).groupBy("_end", self.key)
                     .agg(F.min("_first_us").alias("_first_us")))
         if self.mode == "distinct":
-            return opened.unionByName(hits.select("_end", self.key)).dropDuplicates(["_end", self.key])
-        return (opened.unionByName(hits).groupBy("_end", self.key)
-                .agg(F.sum("_n").cast("bigint").alias("_n")))
+            seen = each_end(hits, self.spec).select("_end", self.key)
+            return opened.unionByName(seen).dropDuplicates(["_end", self.key])
+        kept = opened.select(self.key, F.col("_end").alias("_first"), F.col("_end").alias("_last"), "_n")
+        return sum_ranges(kept.unionByName(hits), self.spec, self.key)
+
+    def _windows(self, merged: DataFrame, clock_us: int | None, closed: bool) -> DataFrame:
+        """The merged windows that are closed at ``clock_us``, or those still open, in the form of the open state."""
+        if clock_us is None:
+            return self.spark.createDataFrame([], self.open_schema)
+        bound = F.lit(clock_us - self.spec.delay_us)
+        if self.mode == "count":
+            merged = each_end(merged.where(F.col("_first") <= bound if closed else F.col("_last") > bound), self.spec)
+        return merged.where(F.col("_end") <= bound if closed else F.col("_end") > bound).select(*self.open_schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = read_state(self.spark, self.dirs.state("clock"), batch_id, CLOCK_SCHEMA).first()
@@ -140,20 +181,17 @@ class WatermarkedWindows:
             hits = self._hits(rows.where(F.col("_counted")))
             merged = self._merge(read_state(self.spark, self.dirs.state("open"), batch_id,
                                             self.open_schema), hits).persist()
-            if new_max is None:
-                closed = F.lit(False)
-            else:
-                closed = F.col("_end") <= F.lit(new_max - self.spec.delay_us)
-            done = merged.where(closed)
-            write_batch(done, self.dirs.output("closed"), batch_id)
+            write_batch(self._windows(merged, new_max, closed=True), self.dirs.output("closed"), batch_id)
             if self.rank is not None:
-                ranked = self.rank(self._finish(done)).persist()
+                leading = contenders(merged, self.key, self.n, self.spec.size_us, self.spec.slide_us)
+                ranked = self.rank(self._finish(self._windows(leading, new_max, closed=True))).persist()
                 write_batch(ranked, self.dirs.output("ranked"), batch_id)
                 write_batch(window_reports(ranked, ranked_line(self.key)), self.dirs.output("reports"), batch_id)
                 ranked.unpersist()
-            self.dirs.keep(merged.where(~closed), "open", batch_id)
+            opened = self._windows(merged, new_max, closed=False)
+            self.dirs.keep(opened, "open", batch_id)
             if self.mode == "first_seen" and new_max is not None:
-                write_batch(self._early(merged.where(~closed), new_max), self.dirs.output("early"), batch_id)
+                write_batch(self._early(opened, new_max), self.dirs.output("early"), batch_id)
             self.dirs.keep(self.spark.createDataFrame([(new_max,)], CLOCK_SCHEMA), "clock", batch_id)
             merged.unpersist()
         finally:
@@ -226,13 +264,13 @@ def run_windows(spark: SparkSession, source_dir: str, table: str, job: Watermark
 def item_views_job(spark, dirs, spec=ITEM_WINDOWS, n: int | None = None) -> WatermarkedWindows:
     """Sliding page views per item; with ``n``, the top-n items per closed window."""
     rank = (lambda c: top_n_per_window(c, "item_id", n, key_descending=True)) if n else None
-    return WatermarkedWindows(spark, dirs, "item_id", LongType(), spec, _behavior_rows, rank=rank)
+    return WatermarkedWindows(spark, dirs, "item_id", LongType(), spec, _behavior_rows, rank=rank, n=n)
 
 
 def url_hits_job(spark, dirs, spec=URL_WINDOWS, n: int | None = None) -> WatermarkedWindows:
     """Sliding hits per URL; with ``n``, the top-n URLs per closed window."""
     rank = (lambda c: top_n_per_window(c, "url", n, key_descending=False)) if n else None
-    return WatermarkedWindows(spark, dirs, "url", StringType(), spec, _access_rows, rank=rank)
+    return WatermarkedWindows(spark, dirs, "url", StringType(), spec, _access_rows, rank=rank, n=n)
 
 
 def visitors_job(spark, dirs, spec=VISITOR_WINDOWS) -> WatermarkedWindows:

@@ -274,3 +274,32 @@ def test_what_was_delivered_stays_a_few_intervals(spark, scratch_dir):
     state = spark.read.parquet(f"{dirs.state('deliveries')}/batch=5")
     assert [tuple(r)[1:] for r in state.collect()] == [(0, 0, 5999)]
     assert spark.read.parquet(dirs.state("deliveries")).select(F.count_distinct("batch")).first()[0] == 2
+
+
+def test_counts_stay_ranges_of_windows_until_they_are_written(spark, dirs):
+    job = windows.url_hits_job(spark, dirs, n=5)
+    # Made-up hits: a minute before a full hour, the second one six seconds later, and a row without a URL.
+    hour = 1_700_000_000_000_000 // 3_600_000_000 * 3_600_000_000
+    rows = spark.createDataFrame([("a", hour - 60_000_000, None), ("a", hour - 54_000_000, None), (None, hour, None)],
+                                 "url string, _ts_us bigint, _m bigint")
+    carried = spark.createDataFrame([(hour, "a", 4), (hour, "b", 1)], job.open_schema)
+    merged = job._merge(carried, job._hits(rows))
+    assert merged.count() <= 9
+    ends = windows.each_end(merged, job.spec)
+    want = {}
+    for url, first in (("a", hour - 55_000_000), ("a", hour - 50_000_000), (None, hour + 5_000_000)):
+        for k in range(120):
+            want[url, first + k * 5_000_000] = want.get((url, first + k * 5_000_000), 0) + 1
+    want["a", hour] += 4
+    want["b", hour] = 1
+    same_rows(plain(ends.select("url", "_end", "_n")), [(*k, n) for k, n in want.items()])
+
+
+def test_only_counts_that_can_rank_are_ranked(spark):
+    from eventlens.operators.topn import contenders
+    # Windows end at 1 to 8 and form groups of two: (0, 1), (2, 3), ...
+    ranges = [("a", 1, 8, 9), ("b", 2, 4, 5), ("b", 5, 7, 3), ("c", 2, 3, 5), ("d", 2, 6, 4), (None, 4, 5, 1)]
+    found = contenders(spark.createDataFrame(ranges, "url string, _first bigint, _last bigint, _n bigint"), "url", 2, 8, 1)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 1, 1, 9), ("a", 2, 3, 9), ("a", 4, 5, 9), ("a", 6, 7, 9), ("a", 8, 8, 9),
+        ("b", 2, 3, 5), ("c", 2, 3, 5), ("b", 4, 4, 5), ("d", 4, 5, 4), ("b", 6, 7, 3), ("d", 6, 6, 4)}
