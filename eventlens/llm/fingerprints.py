Fingerprints: splice the texts once for samples and digests

Symptom: op10_fingerprints shuffled 1873 MB for 0.51 GB of documents.
Evidence: Texts and the beginnings of their successors were shuffled twice, 734 MB each time: once for the samples and once more for the digests of the edited texts. The samples were then shuffled five times to be compared.
Fix: One query makes samples and digests from the same shuffles of the texts. The next document's samples are joined first, so that they alone move from one id to another. The smallest draws are kept as one row per text with a column for each bin, which offsets the memory of the digests.
Effect: at 0.6 GB of input CPU 1324 -> 1112 s, shuffle 2.32 -> 1.24 GB, spill 4.69 -> 4.32 GB, read 3.92 -> 2.75 GB, longest task 85 -> 78 s, peak JVM execution memory of a task 2955 -> 3026 MB; at 6 GB of input CPU 10359 -> 8621 s, shuffle 23.39 -> 12.49 GB, spill 48.82 -> 48.82 GB, read 27.22 -> 20.51 GB, longest task 65 -> 63 s, peak JVM execution memory of a task 2183 -> 1953 MB; with hot keys, at 0.6 GB of input CPU 727 -> 601 s, shuffle 1.03 -> 0.58 GB, spill 0.00 -> 1.39 GB, read 1.30 -> 0.96 GB, longest task 48 -> 67 s, peak JVM execution memory of a task 2015 -> 3001 MB.

@@ -48,11 +48,11 @@ def fingerprint(texts: DataFrame, keys: list[str], bins: int = BINS) -> DataFram
     counted = words.select(*keys, F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
     drawn = counted.select(*keys, F.pmod("word", F.lit(bins)).cast("int").alias("bin"),
                           _draw(F.col("word"), F.log("n")).alias("draw"))
-    least = drawn.groupBy(*keys, "bin").agg(F.min("draw").alias("draw"))
-    digits = F.lpad(F.hex(F.col("draw").bitwiseAND(0xFFFF)), 4, "0")
-    filled = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", digits))).alias("filled"))
-    return filled.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda b: F.coalesce(
-        F.try_element_at("filled", b), F.lit(EMPTY))).alias("samples"))
+    # A column for each bin keeps one row per text in memory, not one per text and bin.
+    least = drawn.groupBy(*keys).agg(*(
+        F.min(F.when(F.col("bin") == b, F.col("draw"))).alias(f"_bin_{b}") for b in range(bins)))
+    digits = (F.lpad(F.hex(F.col(f"_bin_{b}").bitwiseAND(0xFFFF)), 4, "0") for b in range(bins))
+    return least.select(*keys, F.array(*(F.coalesce(x, F.lit(EMPTY)) for x in digits)).alias("samples"))
 
 
 def likeness(left: str, right: str) -> Column:
@@ -101,16 +101,21 @@ def compare_documents(documents: DataFrame, bins: int = BINS) -> DataFrame:
     ``doc_id`` must be unique.
     """
     order = stored(successors(documents), "successors")
-    versions = splice_next(documents, order).select("doc_id", F.explode(F.array(
+    spliced = splice_next(documents, order)
+    versions = spliced.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("is_edited"), "text"),
         F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("v")).select("doc_id", "v.*")
-    samples = stored(fingerprint(versions, ["doc_id", "is_edited"], bins), "fingerprints")
-    own = samples.where(~F.col("is_edited")).select("doc_id", F.col("samples").alias("own"))
-    edited = samples.where("is_edited").select("doc_id", F.col("samples").alias("edited"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    digests = splice_next(documents, order).select(
-        "doc_id", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    return (order.join(digests, "doc_id").join(own, "doc_id").join(edited, "doc_id").join(following, "next_id")
+    digests = spliced.select("doc_id", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    # One query writes both, so that they use the same shuffles of the texts.
+    made = stored(fingerprint(versions, ["doc_id", "is_edited"], bins).unionByName(digests, allowMissingColumns=True),
+                  "fingerprints")
+    own = made.where(~F.col("is_edited")).select("doc_id", F.col("samples").alias("own"))
+    edited = made.where("is_edited").select("doc_id", F.col("samples").alias("edited"))
+    digests = made.where("edited_sha256 is not null").select("doc_id", "edited_sha256")
+    # The next document's samples come first: they alone are moved from one id to another.
+    following = order.join(own.alias("next"), F.col("next_id") == F.col("next.doc_id")).select(
+        order["doc_id"], "n_chars", F.col("own").alias("following"))
+    return (following.join(digests, "doc_id").join(own, "doc_id").join(edited, "doc_id")
             .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
                     F.array_join("own", "").alias("fingerprint"), F.array_join("edited", "").alias("edited_fingerprint"),
                     likeness("own", "edited").alias("near_edited"), likeness("own", "following").alias("near_next")))

@@ -212,6 +212,21 @@ def test_fingerprints_tell_texts_apart_that_repeat_the_same_words_differently(sp
     assert abs(a.crossJoin(b).select(fingerprints.likeness("a", "b")).first()[0] - 1 / 9) < 0.1
 
 
+def test_texts_are_spliced_once_for_fingerprints_and_digests(spark, scratch_dir):
+    frame(spark, [prose(i, 50) for i in range(5)]).write.parquet(f"{scratch_dir}/documents")
+    compared = fingerprints.compare_documents(spark.read.parquet(f"{scratch_dir}/documents"))
+    assert compared.count() == 5
+    assert not [file for file in compared.inputFiles() if f"{scratch_dir}/documents" in file]
+
+
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    rows = [(0, "one two"), (1, "three four five"), (1, "three four five"), (None, "six"), (2, None)]
+    found = fingerprints.compare_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    # A repeated id is joined with each of its copies; a row without an id cannot be.
+    assert Counter(r["doc_id"] for r in found) == {0: 1, 1: 12, 2: 2}
+    assert len({r["fingerprint"] for r in found}) == 3
+
+
 def test_language_labels_spans_of_mixed_texts(spark):
     pick = random.Random(4)
     parts = {"aa": ["bada", "gado", "dabo", "boga"], "bb": ["sifi", "fisu", "sufi", "ufis"], "ru": ["мама", "рома", "дома"]}
