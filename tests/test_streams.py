@@ -262,6 +262,20 @@ def test_snapshot_rows_without_a_position_all_count(spark, scratch_dir):
     assert {(r["scope"], r["orders"]) for r in got.collect()} == {("all", 7), ("product", 7)}
 
 
+def test_new_snapshot_rows_are_kept_while_their_batch_is_processed(spark, scratch_dir, capsys):
+    from eventlens.streaming.deliveries import ChangeDeliveries
+    pq.write_table(envelopes([(1, "r", None), (1, "r", None), (2, "r", None), (3, "c", 1)]), f"{scratch_dir}/feed.parquet")
+    rows = spark.read.parquet(f"{scratch_dir}/feed.parquet").selectExpr("*", "'order_changes' as feed")
+    deliveries = ChangeDeliveries(spark, StreamDirs(f"{scratch_dir}/admitted"))
+    for batch, expected in ((0, 3), (1, 0)):
+        with deliveries.admit(rows, batch) as new:
+            new.explain()
+            assert "InMemoryTableScan" in capsys.readouterr().out
+            assert new.count() == expected
+        new.select("*").explain()
+        assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 def test_what_was_delivered_stays_a_few_intervals(spark, scratch_dir):
     from pyspark.sql import functions as F
     from eventlens.streaming.deliveries import Deliveries
